@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. AQE coalesces the small shuffles of audit queries, splits
 # skewed join partitions (one site or one OCR job can hold a tenth of the rows) and turns joins
@@ -37,18 +37,63 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints (``spark.checkpoint.dir``).
 
     Jobs write intermediate tables and streaming state below it so that a lost executor never
-    loses work that a later stage depends on. Raises when the session names no such folder.
+    loses work that a later stage depends on. A single-machine session (``local[...]`` master)
+    without the setting gets a fresh folder of its own; on a cluster the setting is required,
+    because a machine-local folder would vanish with the executor that wrote it.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    import tempfile
+
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="papersift-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/papersift/{purpose}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``papersift`` importable in Python workers (once per SparkContext).
+
+    Clusters that install the package on every node need nothing; otherwise a zip of the package
+    is added with ``addPyFile``, which Spark copies to each executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    fd, zip_path = tempfile.mkstemp(prefix="papersift-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(id(sc))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` eagerly into the shared checkpoint folder.
+
+    Used where a later stage re-reads a result many times or where recomputing it after a lost
+    executor would repeat costly work (PDF decoding, file writes).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
