@@ -74,7 +74,20 @@ def decode_pdfs(
     ship_package(files.sparkSession)
     keep = [f.name for f in files.schema.fields if f.name != content_col]
     schema = T.StructType([f for f in files.schema.fields if f.name != content_col] + DECODED_FIELDS)
-    return files.mapInArrow(_decoder(mode, content_col, keep, page_range), schema)
+    return spread(files, keep[:1]).mapInArrow(_decoder(mode, content_col, keep, page_range), schema)
+
+
+def spread(files: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``files`` split over at least as many tasks as the cluster has cores.
+
+    Decoding costs far more CPU than moving bytes, so a scan that yields fewer tasks than cores
+    (a table written as one large row group) is hash-partitioned on ``key`` first. A large table
+    already scans as many tasks and is decoded where it was read, with no shuffle of the bytes.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, *key) if key else files.repartition(cores)
 
 
 def pages_to_text(page_texts: Column, error: Column) -> Column:
