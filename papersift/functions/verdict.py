@@ -34,3 +34,29 @@ def extract_tagged_output(reply: Column) -> Column:
     """Trimmed body of the first ``<output>...</output>`` element, else the reply unchanged."""
     inner = F.regexp_replace(F.regexp_extract(reply, TAGGED_OUTPUT, 1), EDGE_WS, "")
     return F.when(reply.rlike(TAGGED_OUTPUT), inner).otherwise(reply)
+
+
+# Reference SQL (DuckDB) of parse_verdict over a column named reply.
+VERDICT_OF_REPLY_SQL = """CASE
+        WHEN reply IS NULL THEN false
+        WHEN NOT json_valid(reply) THEN contains(lower(reply), 'true')
+        WHEN json_type(reply) <> 'OBJECT' THEN false
+        WHEN json_type(reply, '$.answer') IS NULL THEN false
+        WHEN json_type(reply, '$.answer') = 'BOOLEAN' THEN json_extract(reply, '$.answer')::BOOLEAN
+        ELSE NULL END"""
+
+# Whitespace as the cleaning rules define it, in DuckDB's regular-expression syntax.
+_WS_SQL = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Zs}]"
+
+PARSE_VERDICT_SQL = (
+    "SELECT DISTINCT reply_id, " + VERDICT_OF_REPLY_SQL + " AS verdict FROM verdict_replies"
+)
+
+EXTRACT_TAGGED_OUTPUT_SQL = (
+    r"""SELECT DISTINCT reply_id,
+        CASE WHEN regexp_matches(reply, '(?s)<output>.*?</output>')
+             THEN regexp_replace(regexp_extract(reply, '(?s)<output>(.*?)</output>', 1),
+                                 '^""" + _WS_SQL + "+|" + _WS_SQL + r"""+$', '', 'g')
+             ELSE reply END AS output
+    FROM verdict_replies"""
+)

@@ -17,6 +17,27 @@ from papersift.sources.tables import MARKUP_FILES, OCR_REPLIES, read_table
 from papersift.sources.text import read_text_documents as normalised_documents
 
 
+# Reference SQL (DuckDB) of three single rules; the other rules use regex features that DuckDB's
+# engine lacks (look-around, possessive groups) and are checked by hand-derived cases instead.
+_DOWNLOADS_SQL = "SELECT DISTINCT ON (reply_id) reply_id, body AS text FROM ocr_replies WHERE kind = 'download'"
+_MMD_SQL = (
+    "SELECT markup_id, regexp_replace(regexp_replace(body, '\\r\\n', chr(10), 'g'), '\\r', chr(10), 'g') AS text "
+    "FROM markup_files WHERE suffix(lower(path), '.mmd')"
+)
+_WS_SQL = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Zs}]"
+
+MMD_STRIP_ASTERISKS_SQL = "SELECT markup_id, replace(text, '*', '') AS text FROM (" + _MMD_SQL + ")"
+
+MD_DROP_FIGURE_CAPTIONS_SQL = (
+    "SELECT reply_id, regexp_replace(text, 'Gambar \\p{Nd}+\\.[^\\n]*', '', 'g') AS text FROM (" + _DOWNLOADS_SQL + ")"
+)
+
+COLLAPSE_WHITESPACE_SQL = (
+    "SELECT reply_id, regexp_replace(regexp_replace(text, '" + _WS_SQL + "+', ' ', 'g'), '^ | $', '', 'g') AS text "
+    "FROM (" + _DOWNLOADS_SQL + ")"
+)
+
+
 def downloads(spark: SparkSession, root: str) -> DataFrame:
     """``reply_id, text``: each distinct OCR download reply's Markdown as received."""
     r = read_table(spark, root, OCR_REPLIES).filter(F.col("kind") == "download")

@@ -25,6 +25,32 @@ from papersift.session import cut_lineage, scratch_path
 from papersift.sources.tables import CRAWL_FILES, crawl_listing, read_table
 
 
+# Reference SQL (DuckDB) of the listing jobs below; DuckDB's url_decode keeps '+' and a '%'
+# without two hex digits, which is the decoding clean_path states.
+CLEAN_PATH_SQL = """
+    SELECT path, url_decode(regexp_replace(path, '^file:', '')) AS clean FROM crawl_files
+"""
+
+FILE_NAME_PARTS_SQL = """
+    WITH named AS (
+        SELECT path, regexp_extract(url_decode(regexp_replace(path, '^file:', '')), '(?s)([^/]*)$', 1) AS file_name
+        FROM crawl_files
+    ),
+    parts AS (SELECT *, regexp_extract(file_name, '(?s)^.+(\\.[^.]*)$', 1) AS ext FROM named)
+    SELECT path, file_name, left(file_name, length(file_name) - length(ext)) AS stem, ext,
+        suffix(file_name, '.pdf') AS is_pdf, suffix(lower(file_name), '.pdf') AS is_pdf_any_case
+    FROM parts
+"""
+
+DUPLICATE_CONTENT_FILES_SQL = """
+    WITH groups AS (
+        SELECT content, min(file_id) AS first_id, count(*) AS copies
+        FROM crawl_files WHERE length > 0 GROUP BY content HAVING count(*) >= 2
+    )
+    SELECT f.file_id, g.first_id, g.copies FROM crawl_files f JOIN groups g USING (content) WHERE f.length > 0
+"""
+
+
 def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CRAWL_FILES)
 

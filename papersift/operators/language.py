@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papersift.functions.prompt import PROMPT_CHARS
-from papersift.functions.verdict import parse_verdict
+from papersift.functions.verdict import VERDICT_OF_REPLY_SQL, parse_verdict
 
 TARGET_LANGUAGE = "id"
 
@@ -97,3 +97,38 @@ def stopword_language_screen(docs: DataFrame, stopwords: DataFrame, target: str
     for c in others:
         leads = leads & (tgt > F.col(c))
     return shares.select(key, tgt.alias("share_target"), (leads & (tgt > 0)).alias("verdict"))
+
+
+# Reference SQL (DuckDB) of the log operators above: copies of a call are removed, then each
+# file's latest call (greatest attempt, received_at, reply_id) decides.
+_LATEST_CALLS_SQL = """
+    calls AS (SELECT DISTINCT ON (reply_id) * FROM verdict_replies ORDER BY reply_id),
+    ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY attempt DESC, received_at DESC, reply_id DESC) AS pos,
+            count(*) OVER (PARTITION BY file_id) AS calls_made
+        FROM calls
+    ),
+    latest AS (SELECT * FROM ranked WHERE pos = 1)"""
+
+CLASSIFY_LANGUAGE_SQL = (
+    "WITH" + _LATEST_CALLS_SQL + """
+    SELECT file_id,
+        CASE WHEN reply IS NULL THEN false ELSE """ + VERDICT_OF_REPLY_SQL + """ END AS is_relevant,
+        CASE WHEN reply IS NULL THEN error END AS error
+    FROM latest
+"""
+)
+
+VERDICT_RETRY_QUEUE_SQL = (
+    "WITH" + _LATEST_CALLS_SQL + """
+    SELECT file_id, calls_made AS attempts, error AS last_error FROM latest WHERE reply IS NULL
+"""
+)
+
+VERDICT_LABEL_AGREEMENT_SQL = (
+    "WITH verdicts AS (" + CLASSIFY_LANGUAGE_SQL + """)
+    SELECT v.is_relevant AS model_verdict, r.suitable AS label, count(*) AS n
+    FROM review_labels r JOIN verdicts v USING (file_id)
+    GROUP BY ALL
+"""
+)

@@ -179,3 +179,82 @@ def job_status(replies: DataFrame) -> DataFrame:
     )
     return per_job.select(F.col("job").alias("job_id"), "file_id", "submitted_at", "polls", "last_status",
                           "finished", "downloaded", "last_at")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the operators above. Each states
+# the same rules over the raw reply log; a reply's job is the submit body's pdf_id or the logged
+# job_id, and copies of a reply (equal reply_id) are removed first.
+_JOB_REPLIES_SQL = """
+    replies AS (SELECT DISTINCT ON (reply_id) * FROM ocr_replies ORDER BY reply_id),
+    jobbed AS (
+        SELECT *,
+            CASE WHEN kind = 'submit'
+                 THEN CASE WHEN json_valid(body) THEN json_extract_string(body, '$.pdf_id') END
+                 ELSE job_id END AS job,
+            CASE WHEN kind = 'status' AND json_valid(body) THEN json_extract_string(body, '$.status') END AS status
+        FROM replies
+    )"""
+
+OCR_TO_MARKDOWN_SQL = (
+    "WITH" + _JOB_REPLIES_SQL + """,
+    per_file AS (
+        SELECT file_id,
+            bool_or(kind = 'submit') AS has_submit,
+            arg_max(body, (received_at, reply_id)) FILTER (WHERE kind = 'download') AS markdown,
+            arg_max(job, (received_at, reply_id)) FILTER (WHERE kind = 'download') AS md_job,
+            arg_max(job, (received_at, reply_id)) FILTER (WHERE kind = 'submit') AS last_job
+        FROM jobbed GROUP BY file_id
+    ),
+    failed AS (SELECT DISTINCT file_id, job FROM jobbed WHERE status = 'error')
+    SELECT p.file_id,
+        CASE WHEN p.markdown IS NOT NULL THEN p.md_job ELSE p.last_job END AS job_id,
+        p.markdown,
+        CASE WHEN p.markdown IS NOT NULL THEN NULL
+             WHEN p.last_job IS NULL THEN 'no_job_id'
+             WHEN EXISTS (SELECT 1 FROM failed f WHERE f.file_id = p.file_id AND f.job = p.last_job) THEN 'job_error'
+             ELSE 'unfinished' END AS error
+    FROM per_file p WHERE p.has_submit
+"""
+)
+
+OCR_JOB_LATENCY_SQL = (
+    "WITH" + _JOB_REPLIES_SQL + """,
+    per_job AS (
+        SELECT job,
+            min(received_at) FILTER (WHERE kind = 'submit') AS submit_at,
+            min(received_at) FILTER (WHERE status = 'completed') AS done_at,
+            arg_max(file_id, kind = 'submit') AS file_id
+        FROM jobbed WHERE job IS NOT NULL GROUP BY job
+    )
+    SELECT p.job AS job_id, p.file_id,
+        (epoch_us(p.done_at) - epoch_us(p.submit_at)) / 1000000.0 AS seconds,
+        (SELECT count(*) FROM jobbed j WHERE j.job = p.job AND j.kind = 'status' AND j.received_at <= p.done_at) AS polls
+    FROM per_job p WHERE p.submit_at IS NOT NULL AND p.done_at IS NOT NULL
+"""
+)
+
+STUCK_OCR_JOBS_SQL = (
+    "WITH" + _JOB_REPLIES_SQL + """
+    SELECT job AS job_id, arg_max(file_id, kind = 'submit') AS file_id,
+        count(*) FILTER (WHERE kind = 'status') AS polls,
+        min(received_at) AS first_at, max(received_at) AS last_at
+    FROM jobbed WHERE job IS NOT NULL GROUP BY job
+    HAVING NOT coalesce(bool_or(status IN ('completed', 'error')), false)
+       AND epoch_us(max(received_at)) - epoch_us(min(received_at)) > """
+    + str(DEFAULT_DEADLINE_SECONDS)
+    + """ * 1000000
+"""
+)
+
+JOB_STATUS_SQL = (
+    "WITH" + _JOB_REPLIES_SQL + """
+    SELECT job AS job_id, arg_max(file_id, kind = 'submit') AS file_id,
+        min(received_at) FILTER (WHERE kind = 'submit') AS submitted_at,
+        count(*) FILTER (WHERE kind = 'status') AS polls,
+        arg_max(status, (received_at, reply_id)) FILTER (WHERE kind = 'status') AS last_status,
+        coalesce(bool_or(status IN ('completed', 'error')), false) AS finished,
+        bool_or(kind = 'download') AS downloaded,
+        max(received_at) AS last_at
+    FROM jobbed WHERE job IS NOT NULL GROUP BY job
+"""
+)

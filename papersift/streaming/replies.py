@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papersift.functions.verdict import parse_verdict
-from papersift.operators.ocr import FINAL_STATES, job_key, status_of
+from papersift.operators.language import CLASSIFY_LANGUAGE_SQL
+from papersift.operators.ocr import FINAL_STATES, JOB_STATUS_SQL, job_key, status_of
 from papersift.session import scratch_path
 from papersift.sources.tables import OCR_REPLIES, VERDICT_REPLIES, table_path
 
@@ -145,6 +146,19 @@ def track_verdicts(spark: SparkSession, source: str, state: str, checkpoint: str
     return latest_table(spark, state, VERDICT_SCHEMA)
 
 
+# Reference SQL (DuckDB) of the two streams' final state: the same as a batch over the whole log.
+OCR_JOB_STATUS_SQL = JOB_STATUS_SQL
+
+VERDICT_STREAM_SQL = (
+    "WITH verdicts AS (" + CLASSIFY_LANGUAGE_SQL + """),
+    calls AS (SELECT DISTINCT ON (reply_id) * FROM verdict_replies ORDER BY reply_id)
+    SELECT v.file_id, v.is_relevant, v.error, count(*) AS calls, max(c.received_at) AS last_received_at
+    FROM verdicts v JOIN calls c USING (file_id)
+    GROUP BY v.file_id, v.is_relevant, v.error
+"""
+)
+
+
 def ocr_job_status_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every OCR job's current state, computed by streaming the whole reply log once."""
     base = scratch_path(spark, "ocr-job-status")
