@@ -34,7 +34,7 @@ def _latest(value: Column, cond: Column) -> Column:
     return F.max_by(value, F.when(cond, F.struct("received_at", "reply_id")))
 
 
-def file_outcomes(replies: DataFrame, options: str = CURRENT_OPTIONS) -> DataFrame:
+def file_outcomes(replies: DataFrame, options: str = CURRENT_OPTIONS, key: str = "file_id") -> DataFrame:
     """One row per file with any reply, with everything the outcome rules need.
 
     Columns: ``file_id, has_submit, last_job`` (job of the latest submit, NULL without
@@ -46,7 +46,7 @@ def file_outcomes(replies: DataFrame, options: str = CURRENT_OPTIONS) -> DataFra
     is_download = F.col("kind") == "download"
     job = job_key(replies)
     r = replies.select(
-        "file_id", "kind", "received_at", "reply_id", "body", "options", job.alias("job"),
+        F.col(key).alias("file_id"), "kind", "received_at", "reply_id", "body", "options", job.alias("job"),
         status_of(replies).alias("status"),
     )
     agg = r.groupBy("file_id").agg(
@@ -58,7 +58,7 @@ def file_outcomes(replies: DataFrame, options: str = CURRENT_OPTIONS) -> DataFra
         F.collect_set(F.when(is_download, F.col("job"))).alias("downloaded_jobs"),
     )
     return agg.select(
-        "file_id",
+        F.col("file_id").alias(key),
         "has_submit",
         "last_job",
         "failed_jobs",
@@ -76,17 +76,17 @@ def _failure_reason(outcomes: DataFrame) -> Column:
     )
 
 
-def ocr_to_markdown(replies: DataFrame) -> DataFrame:
+def ocr_to_markdown(replies: DataFrame, key: str = "file_id") -> DataFrame:
     """``file_id, job_id, markdown, error`` for each file with a submit.
 
     The latest download of the file gives its Markdown. Without one the latest submit decides:
     no ``pdf_id`` is ``no_job_id``, a status ``error`` for its job is ``job_error``, else
     ``unfinished``.
     """
-    out = file_outcomes(replies).filter("has_submit")
+    out = file_outcomes(replies, key=key).filter("has_submit")
     has_md = F.col("markdown").isNotNull()
     return out.select(
-        "file_id",
+        key,
         F.when(has_md, F.col("md_job")).otherwise(F.col("last_job")).alias("job_id"),
         F.col("markdown"),
         F.when(has_md, F.lit(None).cast("string")).otherwise(_failure_reason(out)).alias("error"),
