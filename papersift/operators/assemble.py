@@ -6,7 +6,7 @@ however large the files are; bytes are joined back only where a file is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papersift.functions.paths import (
@@ -163,15 +163,13 @@ def sample_exact(files: DataFrame, n: int = SAMPLE_SIZE, seed: int = 0, key: str
     """Exactly ``n`` distinct rows drawn without replacement, the same for a seed on any partitioning.
 
     Rows are ordered by a keyed hash of ``seed`` and the row key, a pseudo-random permutation that
-    does not depend on where rows lie; the first ``n`` are kept (a top-k, ``n`` rows per task). The
-    result fails when fewer than ``n`` rows exist.
+    does not depend on where rows lie; the first ``n`` are kept (a top-k, ``n`` rows per task).
+    Raises ``ValueError`` when fewer than ``n`` rows exist.
     """
     order = F.sha2(F.concat_ws(":", F.lit(str(seed)), F.col(key)), 256)
-    drawn = files.withColumn("_draw", order).orderBy("_draw", key).limit(int(n))
-    got = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
-    return drawn.withColumn(
-        "_got", got
-    ).withColumn(
-        "_check",
-        F.when(F.col("_got") < n, F.raise_error(F.lit(f"sample_exact: fewer than {n} rows to draw from"))),
-    ).drop("_draw", "_got", "_check")
+    drawn = files.withColumn("_draw", order).orderBy("_draw", key).limit(int(n)).drop("_draw")
+    # The check runs the same top-k once: each task sends at most n rows, whatever the input size.
+    got = drawn.count()
+    if got < n:
+        raise ValueError(f"sample_exact: {got} rows to draw from, fewer than {n}")
+    return drawn
