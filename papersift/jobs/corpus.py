@@ -149,11 +149,13 @@ def filter_page_range(spark: SparkSession, root: str, lo: int = MIN_PAGES, hi: i
 def duplicate_content_files(spark: SparkSession, root: str) -> DataFrame:
     """Files whose bytes equal another file's: ``file_id, first_id, copies``.
 
-    Identity is (SHA-256, length) computed where the bytes are scanned, so only 40-byte keys are
-    shuffled, never the content.
+    Identity is (SHA-256, length) computed where the bytes are scanned, so only short keys are
+    shuffled, never the content. The keys are checkpointed so the bytes are read once: the
+    grouping and the join back both read the small key table. The groups are combined map-side,
+    and a digest shared by a third of all files meets one group row in a join that AQE splits.
     """
     files = _files(spark, root).filter(F.col("length") > 0)
-    keyed = files.select("file_id", F.sha2(F.col("content"), 256).alias("digest"), "length")
+    keyed = cut_lineage(files.select("file_id", F.sha2(F.col("content"), 256).alias("digest"), "length"))
     groups = keyed.groupBy("digest", "length").agg(
         F.min("file_id").alias("first_id"), F.count(F.lit(1)).alias("copies")
     ).filter(F.col("copies") >= 2)

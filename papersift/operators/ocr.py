@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from papersift.session import cut_lineage
+
 # Options the extraction stage sends with every request: Markdown output, extra spaces removed.
 CURRENT_OPTIONS = '{"conversion_formats": {"md": true}, "rm_spaces": true}'
 # Job states that end polling.
@@ -120,8 +122,12 @@ def job_replies(replies: DataFrame) -> DataFrame:
 
 
 def ocr_job_latency(replies: DataFrame) -> DataFrame:
-    """``job_id, file_id, seconds, polls`` for each job with a submit and a ``completed`` status."""
-    r = job_replies(replies)
+    """``job_id, file_id, seconds, polls`` for each job with a submit and a ``completed`` status.
+
+    The body-free job projection is checkpointed, so the log (with its Markdown bodies) is read
+    once although the plan uses the projection twice.
+    """
+    r = cut_lineage(job_replies(replies))
     per_job = r.groupBy("job").agg(
         F.min(F.when(F.col("kind") == "submit", F.col("received_at"))).alias("submit_at"),
         F.min(F.when(F.col("status") == "completed", F.col("received_at"))).alias("done_at"),
