@@ -9,7 +9,7 @@ from papersift.functions.paths import clean_path, is_pdf_name_any_case, last_seg
 from papersift.functions.prompt import DEFAULT_LANGUAGE, PROMPT_CHARS, language_prompt, prompt_chars
 from papersift.operators import pdf
 from papersift.operators.language import classify_language
-from papersift.operators.ocr import ocr_to_markdown
+from papersift.operators.ocr import converted_files
 from papersift.plans.extract import filter_relevant as keep_relevant
 from papersift.plans.screen import MAX_PAGES, MIN_PAGES, SCREENED_COLUMNS, decoded_candidates, screen_files
 from papersift.session import scratch_path
@@ -157,9 +157,10 @@ def stage_counts(spark: SparkSession, root: str, lo: int = MIN_PAGES, hi: int =
     files = read_table(spark, root, CRAWL_FILES)
     cands = decoded_candidates(files, lo, hi)
     v = verdicts(spark, root).select("file_id", "is_relevant")
-    o = ocr_to_markdown(read_table(spark, root, OCR_REPLIES)).select("file_id", "markdown")
+    o = converted_files(read_table(spark, root, OCR_REPLIES))
     j = cands.join(v, "file_id", "left").join(o, "file_id", "left")
     in_range = F.col("page_count").between(lo, hi)
+    converted = F.coalesce(F.col("converted"), F.lit(False))
     relevant = in_range & F.coalesce(F.col("is_relevant"), F.lit(False))
     # Cleaning maps non-NULL Markdown to non-NULL text, so "cleaned" counts the same rows.
     counts = j.agg(
@@ -168,8 +169,8 @@ def stage_counts(spark: SparkSession, root: str, lo: int = MIN_PAGES, hi: int =
         F.count_if(in_range & F.col("ocr_text").isNotNull()).alias("text_extracted"),
         F.count_if(in_range & F.col("is_relevant").isNotNull()).alias("judged"),
         F.count_if(relevant).alias("relevant"),
-        F.count_if(relevant & F.col("markdown").isNotNull()).alias("converted"),
-        F.count_if(relevant & F.col("markdown").isNotNull()).alias("cleaned"),
+        F.count_if(relevant & converted).alias("converted"),
+        F.count_if(relevant & converted).alias("cleaned"),
         F.count_if(relevant).alias("written"),
     )
     entries = ", ".join(f"{i + 1}, '{s}', {s}" for i, s in enumerate(STAGES))
@@ -194,7 +195,7 @@ def site_yield(spark: SparkSession, root: str, lo: int = MIN_PAGES, hi: int = MA
         F.col("page_count").between(lo, hi).alias("in_range"),
     )
     v = verdicts(spark, root).select("file_id", "is_relevant")
-    o = ocr_to_markdown(read_table(spark, root, OCR_REPLIES)).select("file_id", "markdown")
+    o = converted_files(read_table(spark, root, OCR_REPLIES))
     j = flags.join(v, "file_id", "left").join(o, "file_id", "left")
     return j.groupBy("site").agg(
         F.count(F.lit(1)).alias("files"),
@@ -202,5 +203,5 @@ def site_yield(spark: SparkSession, root: str, lo: int = MIN_PAGES, hi: int = MA
         F.count_if("with_text").alias("with_text"),
         F.count_if("in_range").alias("in_range"),
         F.count_if(F.coalesce(F.col("is_relevant"), F.lit(False))).alias("relevant"),
-        F.count_if(F.col("markdown").isNotNull()).alias("converted"),
+        F.count_if(F.coalesce(F.col("converted"), F.lit(False))).alias("converted"),
     )

@@ -95,6 +95,18 @@ def ocr_to_markdown(replies: DataFrame, key: str = "file_id") -> DataFrame:
     )
 
 
+def converted_files(replies: DataFrame) -> DataFrame:
+    """``file_id, converted``: whether ``ocr_to_markdown`` gives the file Markdown.
+
+    That is exactly a file with a submit and a download reply (bodies are never NULL), so only
+    ``file_id`` and ``kind`` are read: audits need not scan the Markdown bodies.
+    """
+    kind = F.col("kind")
+    return replies.groupBy("file_id").agg(
+        (F.bool_or(kind == "submit") & F.bool_or(kind == "download")).alias("converted")
+    )
+
+
 def resume_ocr_queue(relevant: DataFrame, replies: DataFrame, options: str = CURRENT_OPTIONS) -> DataFrame:
     """Relevant files that still need a request: ``file_id, pdf_path, reason``.
 
