@@ -15,8 +15,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Decoded PDFs and raw files are large values; keep Arrow batches small.
+    # Raw PDFs are large values: Arrow batches to Python are bounded by rows and by bytes, so a run
+    # of large files never approaches Arrow's 2 GiB limit per array.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    # Decoding costs about 0.4 s of CPU per MB of PDF; 64 MiB splits keep a task near half a minute.
+    "spark.sql.files.maxPartitionBytes": str(64 * 1024 * 1024),
     # Paid remote calls must not be issued twice by a speculative copy of a task.
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
