@@ -19,6 +19,7 @@ from papersift.functions.paths import (
 from papersift.operators import assemble
 from papersift.operators import pdf
 from papersift.operators.assemble import with_local_path
+from papersift.plans import collate as collation
 from papersift.plans.collate import collate_manifest, collation_counts, export_collated
 from papersift.plans.screen import MAX_PAGES, MIN_PAGES
 from papersift.session import cut_lineage, scratch_path
@@ -206,6 +207,25 @@ def split_into_subsets(spark: SparkSession, root: str, size: int = assemble.SUBS
     return assemble.split_into_subsets(manifest.filter("copied"), size)
 
 
+def export_subsets(spark: SparkSession, root: str, size: int = assemble.SUBSET_SIZE) -> DataFrame:
+    """Copy the collated files into ``subset_<k>`` folders of a fresh folder, ``size`` per subset.
+
+    Returns ``dest_name, subset_id, subset_name, length`` of every copied file as written.
+    """
+    files = _files(spark, root)
+    manifest = collate_manifest(files)
+    subsets = cut_lineage(assemble.split_into_subsets(manifest.filter("copied"), size))
+    sources = subsets.join(manifest.select("dest_name", F.col("source_path").alias("path")), "dest_name").join(
+        files.select("path", "content", "modification_time"), "path"
+    )
+    written = collation.export_subsets(sources.select("dest_name", "content", "modification_time"), subsets,
+                             scratch_path(spark, "subsets"))
+    sizes = written.select(
+        F.substring_index("dest_name", "/", -1).alias("dest_name"), F.col("length").alias("length")
+    )
+    return subsets.join(sizes, "dest_name").select("dest_name", "subset_id", "subset_name", "length")
+
+
 def subset_summary(spark: SparkSession, root: str, size: int = assemble.SUBSET_SIZE) -> DataFrame:
     """File total, subset count and ordered subset names of a split."""
     return subset_counts(split_into_subsets(spark, root, size))

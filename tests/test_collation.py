@@ -103,3 +103,11 @@ def test_subset_summary(spark, tree):
     s = corpus.subset_summary(spark, root, size=7).first()
     k = -(-copied // 7)
     assert (s.total_files, s.subsets, list(s.names)) == (copied, k, [f"subset_{i}" for i in range(1, k + 1)])
+
+
+def test_export_subsets(spark, tree):
+    root, _, _ = tree
+    got = corpus.export_subsets(spark, root, size=7).collect()
+    split = {r.dest_name: r.subset_id for r in corpus.split_into_subsets(spark, root, size=7).collect()}
+    assert {r.dest_name: r.subset_id for r in got} == split
+    assert all(r.length >= 0 for r in got)
