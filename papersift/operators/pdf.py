@@ -39,10 +39,7 @@ def _decoder(mode: str, content_col: str, keep: Sequence[str], page_range):
                 elif mode == COUNT:
                     n, pages, err = read_pdf(data, want_text=False)
                 elif page_range is not None:
-                    n, _, err = read_pdf(data, want_text=False)
-                    pages = None
-                    if err is None and page_range[0] <= n <= page_range[1]:
-                        n, pages, err = read_pdf(data)
+                    n, pages, err = read_pdf(data, page_range=page_range)
                 else:
                     n, pages, err = read_pdf(data, stop_at_text=(mode == HAS_TEXT))
                 counts.append(n)

@@ -369,13 +369,14 @@ def page_text(doc: Document, page: dict) -> str:
     return "\n".join(shown_strings(data))
 
 
-def read_pdf(data: bytes, stop_at_text: bool = False, want_text: bool = True):
+def read_pdf(data: bytes, stop_at_text: bool = False, want_text: bool = True, page_range=None):
     """Open ``data`` and read its pages.
 
     Returns ``(page_count, page_texts, error)``. ``page_texts`` holds one entry per page, ``None``
     for a page that failed, and is ``None`` when the file cannot be opened (then ``page_count`` is
     0 and ``error`` says why). With ``stop_at_text`` reading stops after the first page that
-    shows non-blank text or fails; with ``want_text`` false no content is read at all.
+    shows non-blank text or fails; with ``want_text`` false no content is read at all, nor with
+    ``page_range`` (inclusive bounds) when the page count lies outside it.
     """
     try:
         doc = Document(bytes(data))
@@ -384,7 +385,7 @@ def read_pdf(data: bytes, stop_at_text: bool = False, want_text: bool = True):
         return 0, None, f"{type(e).__name__}: {e}"
     except RecursionError:
         return 0, None, "PdfError: nesting too deep"
-    if not want_text:
+    if not want_text or (page_range is not None and not page_range[0] <= len(pages) <= page_range[1]):
         return len(pages), None, None
     texts: list[str | None] = []
     error = None
