@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Iterator
 from math import exp, expm1, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papersift.llm.storage import text_rows
+from papersift.llm.storage import materialise, text_rows
+from papersift.session import ship_package
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -21,7 +21,6 @@ PREFIXES = range(4, 9)
 CACHED_WORDS = 300_000
 
 
-@lru_cache(maxsize=1 << 18)
 def features(word: str) -> list[str]:
     """The word itself and its beginnings, which carry over to inflected and compound forms."""
     return [word, *(f"{word[:n]}-" for n in PREFIXES if n < len(word))]
@@ -75,73 +74,95 @@ class SentenceModel:
         return -expm1(safe), found
 
 
-def fit(texts: Sequence[str], toxic: Sequence[int], kept_features: int = 4000, steps: int = 300, evidence: float = 4.0) -> SentenceModel:
-    """Fit the noisy-or model to document labels by gradient ascent on their likelihood.
+def fit(row: np.ndarray, feature: np.ndarray, doc: np.ndarray, labels: np.ndarray, features: int, steps: int = 300) -> tuple[float, np.ndarray]:
+    """Bias and weights that make the documents' labels most likely, by gradient ascent.
 
-    Only features whose link with the label is at least ``evidence`` standard deviations get a
-    weight, and at most the ``kept_features`` strongest. With one label value or none, the model is
-    that constant rate.
+    Sentence ``row[i]`` holds ``feature[i]``, and sentence s belongs to document ``doc[s]``.
     """
-    labels = np.array(toxic, float)
-    rate = (labels.sum() + 0.5) / (len(labels) + 1)
-    seen, hits = Counter(), Counter()
-    sentences: list[tuple[int, set[str]]] = []
-    for d, text in enumerate(texts):
-        own = [set(WORD.findall(s)) for s in SENTENCE.findall((text or "").lower())]
-        names = {f for w in set().union(*own) for f in features(w)}
-        seen.update(names)
-        if toxic[d]:
-            hits.update(names)
-        sentences += [(d, s) for s in own if s]
-    base = float(np.log(rate / (1 - rate)))
-
-    def strength(f: str) -> float:
-        expected = seen[f] * rate
-        return abs(hits[f] - expected) / np.sqrt(expected * (1 - rate) + 1)
-
-    chosen = sorted((f for f, n in seen.items() if n >= 3 and strength(f) >= evidence), key=lambda f: (-strength(f), f))[:kept_features]
-    index = {f: i for i, f in enumerate(chosen)}
-    if not index or labels.min() == labels.max():
-        return SentenceModel(base, {})
-    row, col, doc = [], [], []
-    for d, words in sentences:
-        if ids := {i for w in words for f in features(w) if (i := index.get(f)) is not None}:
-            row += [len(doc)] * len(ids)
-            col += ids
-            doc.append(d)
-    row, col, doc = np.array(row), np.array(col), np.array(doc)
-    w, b = np.zeros(len(index)), -3.0
-    first, second = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
+    w, b = np.zeros(features), -3.0
+    first, second = np.zeros(features + 1), np.zeros(features + 1)
     for t in range(1, steps + 1):
-        z = b + np.bincount(row, w[col], len(doc))
+        z = b + np.bincount(row, w[feature], len(doc))
         p = 1 / (1 + np.exp(-z))
         log_safe = np.bincount(doc, -np.logaddexp(0, z), len(labels))
         pull = np.where(labels > 0, np.exp(log_safe) / np.maximum(-np.expm1(log_safe), 1e-9), -1.0)
         at_sentence = pull[doc] * p
-        slope = np.append(np.bincount(col, at_sentence[row], len(w)) - 0.3 * w, at_sentence.sum()) / len(labels)
+        slope = np.append(np.bincount(feature, at_sentence[row], features) - 0.3 * w, at_sentence.sum()) / len(labels)
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         move = 0.1 * (first / (1 - 0.9**t)) / (np.sqrt(second / (1 - 0.99**t)) + 1e-8)
         w, b = w + move[:-1], b + move[-1]
-    return SentenceModel(float(b), {f: float(w[i]) for f, i in index.items() if abs(w[i]) > 1e-3})
+    return float(b), w
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_docs: int = 8_000, sample_chars: int = 60_000_000) -> SentenceModel:
+def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts, and in how many toxic ones, each feature occurs."""
+    for batch in batches:
+        for at in range(0, len(batch), 200):
+            seen, hits = Counter(), Counter()
+            for text, toxic in zip(*(c.to_pylist() for c in batch.slice(at, 200).columns)):
+                own = {f for w in set(WORD.findall(text.lower())) for f in features(w)}
+                seen.update(own)
+                if toxic:
+                    hits.update(own)
+            arrays = [pa.array(list(seen)), pa.array(list(seen.values()), pa.int64()), pa.array([hits[f] for f in seen], pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, ["feature", "seen", "hits"])
+
+
+def _sentences(index: dict[str, int]):
+    """The chosen features of every sentence that has any."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+                words = {w: ids for w in set(WORD.findall(text.lower())) if (ids := {index[f] for f in features(w) if f in index})}
+                found = [words.keys() & WORD.findall(s) for s in SENTENCE.findall(text.lower())] if words else []
+                rows.append((toxic, [sorted(set().union(*map(words.get, own))) for own in found if own]))
+            columns = zip(*rows) if rows else [[], []]
+            kinds = [pa.int32(), pa.list_(pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["toxic", "sentences"])
+
+    return run
+
+
+def train(
+    docs: DataFrame, labels: DataFrame, sample_docs: int = 8_000, kept_features: int = 4_000, evidence: float = 4.0
+) -> SentenceModel:
     """Fit on at most ``sample_docs`` labelled documents, taken by a hash of their id.
 
-    ``labels`` has ``doc_id, toxic``; rows with a null in either are left out. The sample bounds
-    what the driver holds: if its whole texts exceed ``sample_chars`` characters, the last ones in
-    hash order are left out.
+    ``labels`` has ``doc_id, toxic``; rows with a null in either are left out. Only features whose
+    link with the label is at least ``evidence`` standard deviations get a weight, and at most the
+    ``kept_features`` strongest. Texts stay in the tasks; the driver gets the chosen features of
+    their sentences. With one label value only, or no label, nothing is learned and all scores are 0.
     """
+    ship_package(docs.sparkSession)
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    size = F.sum("chars").over(Window.orderBy("order"))
-    sample = (
-        docs.where("text IS NOT NULL")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("text", "toxic", F.xxhash64("doc_id").alias("order"), F.length("text").alias("chars"))
+    toxic = (F.col("toxic") > 0).cast("int").alias("toxic")
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
+    sample = materialise(texts.join(F.broadcast(chosen), "doc_id").select("text", toxic).repartition(8), "labelled")
+    n, positive = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < positive < n:
+        return SentenceModel(0.0, {})
+    counted = sample.mapInArrow(_feature_counts, "feature string, seen long, hits long").groupBy("feature")
+    expected = F.col("seen") * (positive / n)
+    strength = F.abs(F.col("hits") - expected) / F.sqrt(expected * (1 - positive / n) + 1)
+    telling = (
+        counted.agg(F.sum("seen").alias("seen"), F.sum("hits").alias("hits"))
+        .where((F.col("seen") >= 3) & (strength >= evidence))
+        .orderBy(strength.desc(), "feature")
+        .limit(kept_features)
     )
-    rows = sample.withColumn("upto", size).where(F.col("upto") <= sample_chars).select("text", "toxic").toArrow()
-    return fit(rows.column("text").to_pylist(), [int(t > 0) for t in rows.column("toxic").to_pylist()])
+    names = telling.select("feature").toArrow().column(0).to_pylist()
+    if not names:
+        return SentenceModel(0.0, {})
+    found = sample.mapInArrow(_sentences({f: i for i, f in enumerate(names)}), "toxic int, sentences array<array<int>>").toArrow()
+    per_doc = found.column("sentences").combine_chunks()
+    per_sentence = per_doc.flatten()
+    doc = np.repeat(np.arange(len(per_doc)), per_doc.value_lengths().to_numpy(zero_copy_only=False))
+    row = np.repeat(np.arange(len(per_sentence)), per_sentence.value_lengths().to_numpy(zero_copy_only=False))
+    bias, weights = fit(row, per_sentence.flatten().to_numpy(), doc, found.column("toxic").to_numpy(), len(names))
+    return SentenceModel(bias, dict(zip(names, weights.tolist())))
 
 
 def score_documents(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
