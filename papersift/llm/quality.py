@@ -137,7 +137,8 @@ def quality(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     )
     sound = measured.where("NOT base_failed")
-    usual = sound.groupBy("lang").agg(*(F.percentile_approx(c, 0.5, 1000).alias(f"usual_{c}") for c in RATES))
+    # Written first, so that Spark knows how small the medians are and need not shuffle a large language's rows.
+    usual = materialise(sound.groupBy("lang").agg(*(F.percentile_approx(c, 0.5, 1000).alias(f"usual_{c}") for c in RATES)), "medians")
     stray = F.abs(F.col("chars_per_token") - F.col("usual_chars_per_token"))
     by_length = stray * F.sqrt("n_words")
     spread = sound.join(usual, "lang").groupBy("lang").agg(F.percentile_approx(by_length, 0.5, 1000).alias("usual_stray"))
