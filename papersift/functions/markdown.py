@@ -20,8 +20,8 @@ FRONT_MATTER = r"(?s)\A---.*?---"
 # One '#' at the very start and the whitespace after it, if a LF still follows.
 TITLE_MARK = r"\A#" + WS + r"*([^\n]*\n)"
 # '####' or '##' at a line start plus following whitespace, if a LF still follows.
-H4_MARK = r"(?dm)^####" + WS + r"*([^\n]*\n)"
-H2_MARK = r"(?dm)^##" + WS + r"*([^\n]*\n)"
+H4_MARK = r"(?dm)^####" + WS + r"*(?=[^\n]*\n)"
+H2_MARK = r"(?dm)^##" + WS + r"*(?=[^\n]*\n)"
 BOLD_SPAN = r"\*\*[^\n]*?\*\*"
 INLINE_MATH = r"\$[^$\n]*\$"
 BRACKET_SPAN = r"\[[^\]\n]*\]"
@@ -54,12 +54,12 @@ def md_unwrap_title(c: Column) -> Column:
 
 def md_unwrap_h4(c: Column) -> Column:
     """Remove ``####`` heading marks at any line start that a newline follows."""
-    return F.regexp_replace(c, H4_MARK, "$1")
+    return F.regexp_replace(c, H4_MARK, "")
 
 
 def md_unwrap_h2(c: Column) -> Column:
     """Remove ``##`` heading marks at any line start that a newline follows; ``### A`` becomes ``# A``."""
-    return F.regexp_replace(c, H2_MARK, "$1")
+    return F.regexp_replace(c, H2_MARK, "")
 
 
 def md_drop_bold(c: Column) -> Column:

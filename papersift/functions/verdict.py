@@ -17,8 +17,15 @@ def parse_verdict(reply: Column) -> Column:
     Valid JSON: an object's ``answer`` when it is a boolean, NULL when it is any other value, and
     false for an object without ``answer`` or a non-object. Invalid JSON: true exactly when the
     lower-cased reply contains ``true``. A NULL reply is false.
+
+    The parser stops after the first JSON value. A reply with more text behind it is told from a
+    whole one by wrapping it: both a list and an object around it must still parse.
     """
-    doc = F.try_parse_json(reply)
+    whole = (
+        F.try_parse_json(F.concat(F.lit("["), reply, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), reply, F.lit("}"))).isNotNull()
+    )
+    doc = F.when(whole, F.try_parse_json(reply))
     answer = F.try_variant_get(doc, "$.answer", "variant")
     is_object = F.schema_of_variant(doc).startswith("OBJECT")
     return (

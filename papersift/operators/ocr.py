@@ -171,7 +171,7 @@ def stuck_ocr_jobs(replies: DataFrame, deadline_seconds: int = DEFAULT_DEADLINE_
     """
     r = job_replies(replies)
     per_job = r.groupBy("job").agg(
-        F.bool_or(F.col("status").isin(*FINAL_STATES)).alias("final"),
+        F.coalesce(F.bool_or(F.col("status").isin(*FINAL_STATES)), F.lit(False)).alias("final"),
         F.count_distinct(F.when(F.col("kind") == "status", F.col("reply_id"))).alias("polls"),
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),
