@@ -57,32 +57,34 @@ def verdict_label_agreement(verdicts: DataFrame, reviews: DataFrame) -> DataFram
     )
 
 
-def letter_tokens(text: Column, n: int = PROMPT_CHARS) -> Column:
-    """Lower-cased maximal runs of Unicode letters in the first ``n`` characters."""
-    head = F.lower(F.coalesce(F.substring(text, 1, n), F.lit("")))
+def letter_tokens(text: Column, n: int | None = PROMPT_CHARS) -> Column:
+    """Lower-cased maximal runs of Unicode letters in the first ``n`` characters (None: in all)."""
+    head = F.lower(F.coalesce(text if n is None else F.substring(text, 1, n), F.lit("")))
     return F.filter(F.split(head, r"[^\p{L}]+"), lambda t: t != "")
 
 
 def stopword_shares(docs: DataFrame, stopwords: DataFrame, key: str = "file_id", text: str = "text",
-                    n: int = PROMPT_CHARS) -> DataFrame:
+                    n: int | None = PROMPT_CHARS) -> DataFrame:
     """Per document: ``tokens`` and one ``share_<lang>`` column per language of ``stopwords``.
 
-    ``stopwords`` has ``word, lang``; a word may belong to several languages. Tokens are exploded
-    and looked up with a broadcast hash join (the lists are small and fixed), and the counts are
-    combined map-side before the one shuffle by document.
+    ``stopwords`` has ``word, lang``, a small fixed list; a word may belong to several languages.
+    Words are counted within each row, so only counts are shuffled, to add up rows with one key.
     """
-    langs = sorted(r["lang"] for r in stopwords.select("lang").distinct().collect())
-    by_word = stopwords.groupBy("word").agg(F.collect_set("lang").alias("langs"))
-    toks = docs.select(key, F.explode_outer(letter_tokens(F.col(text), n)).alias("word"))
-    hits = toks.join(F.broadcast(by_word), "word", "left")
-    counts = hits.groupBy(key).agg(
-        F.count("word").alias("tokens"),
-        *[F.count_if(F.array_contains(F.coalesce("langs", F.array().cast("array<string>")), lang)).alias(f"_n_{lang}")
-          for lang in langs],
+    words: dict[str, list[str]] = {}
+    for row in stopwords.distinct().orderBy("lang", "word").collect():
+        words.setdefault(row["lang"], []).append(row["word"])
+    hits = lambda own: F.size(F.filter("_words", lambda word: word.isin(own)))
+    per_row = docs.select(key, letter_tokens(F.col(text), n).alias("_words")).select(
+        key,
+        F.size("_words").alias("_n"),
+        *[hits(own).alias(f"_n_{lang}") for lang, own in words.items()],
+    )
+    counts = per_row.groupBy(key).agg(
+        F.sum("_n").alias("tokens"), *[F.sum(f"_n_{lang}").alias(f"_n_{lang}") for lang in words]
     )
     shares = [
         F.when(F.col("tokens") > 0, F.col(f"_n_{lang}") / F.col("tokens")).otherwise(F.lit(0.0)).alias(f"share_{lang}")
-        for lang in langs
+        for lang in words
     ]
     return counts.select(key, "tokens", *shares)
 
