@@ -5,7 +5,7 @@ Each job takes a session and the folder holding the raw tables and returns a Dat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from papersift.functions.paths import (
@@ -97,21 +97,19 @@ def limit_candidates(spark: SparkSession, root: str, max_files: int | None = 25)
 
 def _tree_with_content(spark: SparkSession, root: str) -> DataFrame:
     files = _files(spark, root)
-    tree = assemble.scan_pdf_tree(files.select("path", "length", "file_id"), assemble.common_root(files.select("path")))
-    return tree.join(files.select("path", "file_id", "content"), "path")
+    return assemble.scan_pdf_tree(files, assemble.common_root(files.select("path")), "file_id", "content")
 
 
-def filter_valid_pdfs(spark: SparkSession, root: str) -> DataFrame:
+def filter_valid_pdfs(spark: SparkSession, root: str, rejected: Observation | None = None) -> DataFrame:
     """Tree candidates that are readable PDFs with a non-blank page: ``path, file_name, page_count``.
 
-    The rejected count is reported through the ``rejected`` observation of the returned plan.
+    Once the result has been computed, ``rejected.get["rejected"]`` is the number of other candidates.
     """
-    from pyspark.sql import Observation
-
     decoded = pdf.decode_pdfs(_tree_with_content(spark, root).drop("folder"), pdf.HAS_TEXT)
     flagged = decoded.withColumn("has_text", pdf.has_text_flag(F.col("page_texts")))
-    observed = flagged.observe(Observation("rejected"), F.count_if(~F.col("has_text")).alias("rejected"))
-    return observed.filter("has_text").select("path", "file_name", "page_count")
+    if rejected is not None:
+        flagged = flagged.observe(rejected, F.count_if(~F.col("has_text")).alias("rejected"))
+    return flagged.filter("has_text").select("path", "file_name", "page_count")
 
 
 def assign_unique_names(spark: SparkSession, root: str) -> DataFrame:
@@ -164,9 +162,9 @@ def duplicate_content_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_paths(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct decoded paths (1% relative standard deviation)."""
+    """HyperLogLog++ estimate of distinct decoded paths (0.4% relative standard deviation)."""
     listing = crawl_listing(spark, root)
-    return listing.agg(F.approx_count_distinct(clean_path(F.col("path")), rsd=0.01).cast("double").alias("estimate"))
+    return listing.agg(F.approx_count_distinct(clean_path(F.col("path")), rsd=0.004).cast("double").alias("estimate"))
 
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -249,14 +247,13 @@ def subset_token_estimate(spark: SparkSession, root: str, size: int = assemble.S
     files = _files(spark, root)
     manifest = collate_manifest(files)
     subsets = assemble.split_into_subsets(manifest.filter("copied"), size)
-    sources = subsets.join(manifest.select("dest_name", F.col("source_path").alias("path")), "dest_name").join(
-        files.select("path", "file_id", "content"), "path"
-    )
-    decoded = pdf.decode_pdfs(sources.select("subset_id", "content"), pdf.TEXT)
+    sources = subsets.join(manifest.select("dest_name", F.col("source_path").alias("path")), "dest_name")
+    decoded = pdf.decode_pdfs(files.select("path", "content"), pdf.TEXT)
     text = pdf.pages_to_text(F.col("page_texts"), F.col("error"))
     words = F.coalesce(F.size(F.regexp_extract_all(text, F.lit(NON_WS + "+"), 0)), F.lit(0))
-    return decoded.groupBy("subset_id").agg(
+    counted = decoded.select("path", "page_count", words.alias("words"))
+    return sources.join(counted, "path").groupBy("subset_id").agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(F.col("page_count") > 0).alias("readable_files"),
-        F.sum(words).cast("bigint").alias("words"),
+        F.sum("words").cast("bigint").alias("words"),
     )

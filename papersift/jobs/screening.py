@@ -11,7 +11,7 @@ from papersift.operators import pdf
 from papersift.operators.language import classify_language
 from papersift.operators.ocr import converted_files
 from papersift.plans.extract import filter_relevant as keep_relevant
-from papersift.plans.screen import MAX_PAGES, MIN_PAGES, SCREENED_COLUMNS, decoded_candidates, screen_files
+from papersift.plans.screen import MAX_PAGES, MIN_PAGES, SCREENED_COLUMNS, decoded_candidates, screen_files, screened_listing
 from papersift.session import scratch_path
 from papersift.sources import csv as csv_io
 from papersift.sources.tables import CRAWL_FILES, OCR_REPLIES, VERDICT_REPLIES, read_table
@@ -28,6 +28,22 @@ def screened_files(spark: SparkSession, root: str) -> DataFrame:
     return screen_files(read_table(spark, root, CRAWL_FILES), verdicts(spark, root))
 
 
+def listed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Screened rows with ``file_id`` but without their text, which is then never read."""
+    return screened_listing(read_table(spark, root, CRAWL_FILES), verdicts(spark, root))
+
+
+def _screened_at(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """Screened rows of the given paths; no other file is decoded."""
+    files = read_table(spark, root, CRAWL_FILES).filter(F.col("path").isin(paths))
+    return screen_files(files, verdicts(spark, root)).select(*SCREENED_COLUMNS)
+
+
+def _first_screened(spark: SparkSession, root: str, n: int) -> DataFrame:
+    first = listed_files(spark, root).orderBy("pdf_path").limit(n).select("pdf_path").collect()
+    return _screened_at(spark, root, [r["pdf_path"] for r in first])
+
+
 def screen_corpus(spark: SparkSession, root: str) -> DataFrame:
     """The screened table: in-range candidates with text, verdict and error; rejects included."""
     return screened_files(spark, root).select(*SCREENED_COLUMNS)
@@ -35,13 +51,13 @@ def screen_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def relevance_counts(spark: SparkSession, root: str) -> DataFrame:
     """Screened rows per non-NULL verdict, largest first."""
-    s = screen_corpus(spark, root).filter(F.col("is_relevant").isNotNull())
+    s = listed_files(spark, root).filter(F.col("is_relevant").isNotNull())
     return s.groupBy("is_relevant").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"))
 
 
 def count_distinct_paths(spark: SparkSession, root: str) -> DataFrame:
     """Distinct ``pdf_path`` values, a missing path counting as one more value."""
-    s = screen_corpus(spark, root)
+    s = listed_files(spark, root)
     return s.agg(
         (F.count_distinct("pdf_path") + F.max(F.col("pdf_path").isNull().cast("int"))).cast("bigint").alias("n")
     ).select(F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
@@ -49,7 +65,7 @@ def count_distinct_paths(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_paths(spark: SparkSession, root: str) -> DataFrame:
     """The distinct ``pdf_path`` values."""
-    return screen_corpus(spark, root).select("pdf_path").distinct()
+    return listed_files(spark, root).select("pdf_path").distinct()
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -68,12 +84,12 @@ def profile_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The ``n`` screened rows with the smallest paths (a top-k: ``n`` rows per task)."""
-    return screen_corpus(spark, root).select(*CSV_COLUMNS).orderBy("pdf_path").limit(n)
+    return _first_screened(spark, root, n).select(*CSV_COLUMNS).orderBy("pdf_path").limit(n)
 
 
 def preview_text(spark: SparkSession, root: str, position: int = 1, n: int = 6000) -> DataFrame:
     """First ``n`` characters of ``ocr_text`` of the row at ``position`` (0-based, path order)."""
-    s = screen_corpus(spark, root)
+    s = _first_screened(spark, root, position + 1)
     row = s.orderBy("pdf_path").offset(position).limit(1)
     return row.select("pdf_path", F.substring("ocr_text", 1, n).alias("head"))
 
@@ -89,13 +105,12 @@ def lookup_document(spark: SparkSession, root: str, path: str | None = None) ->
     Without ``path`` the job looks up the first screened path containing a literal ``%`` (or the
     first path), the kind of name that trips decoding.
     """
-    s = screen_corpus(spark, root)
     if path is None:
-        pick = s.agg(
+        pick = listed_files(spark, root).agg(
             F.min(F.when(F.col("pdf_path").contains("%"), F.col("pdf_path"))).alias("p"), F.min("pdf_path").alias("q")
         ).first()
         path = (pick["p"] or pick["q"] or "") if pick else ""
-    hit = s.filter(F.col("pdf_path") == F.lit(path))
+    hit = _screened_at(spark, root, [path])
     return hit.agg(
         F.lit(path).alias("pdf_path"),
         (F.count(F.lit(1)) > 0).alias("found"),
@@ -108,7 +123,7 @@ DEFAULT_REBASE_FOLDER = "/corpus/screened"
 
 def rebase_paths(spark: SparkSession, root: str, folder: str = DEFAULT_REBASE_FOLDER) -> DataFrame:
     """Each distinct screened path mapped to its file name inside ``folder``."""
-    paths = screen_corpus(spark, root).select("pdf_path").distinct()
+    paths = listed_files(spark, root).select("pdf_path").distinct()
     return paths.select(
         "pdf_path", F.concat(F.lit(folder.rstrip("/") + "/"), last_segment(F.col("pdf_path"))).alias("new_path")
     )
@@ -127,7 +142,7 @@ def build_language_prompt(
 
 def dedup_names_before_ocr(spark: SparkSession, root: str) -> DataFrame:
     """One relevant file per decoded file name (smallest path), with the number sharing it."""
-    rel = keep_relevant(screen_corpus(spark, root))
+    rel = keep_relevant(listed_files(spark, root))
     named = rel.select("pdf_path", last_segment(clean_path(F.col("pdf_path"))).alias("file_name"))
     return named.groupBy("file_name").agg(F.min("pdf_path").alias("pdf_path"), F.count(F.lit(1)).alias("copies"))
 

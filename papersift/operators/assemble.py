@@ -49,8 +49,8 @@ def common_root(listing: DataFrame) -> str:
     return lo[:i].rsplit("/", 1)[0]
 
 
-def scan_pdf_tree(listing: DataFrame, root: str) -> DataFrame:
-    """PDF files at any depth below ``root``, extension in any case: ``path, file_name, folder``.
+def scan_pdf_tree(listing: DataFrame, root: str, *more: str) -> DataFrame:
+    """PDF files at any depth below ``root``, extension in any case: ``path, file_name, folder`` and columns ``more``.
 
     Hidden names and empty files are kept, as a walk of the scraped tree sees them.
     """
@@ -58,7 +58,7 @@ def scan_pdf_tree(listing: DataFrame, root: str) -> DataFrame:
     files = with_local_path(listing)
     return files.filter(
         F.col("clean").startswith(root + "/") & is_pdf_name_any_case(F.col("file_name"))
-    ).select("path", "file_name", "folder")
+    ).select("path", "file_name", "folder", *more)
 
 
 def scan_pdfs(listing: DataFrame, folder: str) -> DataFrame:

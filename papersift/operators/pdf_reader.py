@@ -186,13 +186,12 @@ class Document:
             raise PdfError("no document catalog")
 
     def _read_xref(self) -> None:
-        tail = self.data[-2048:]
-        if b"%%EOF" not in tail:
+        if b"%%EOF" not in self.data:
             raise PdfError("EOF marker not found")
-        found = _STARTXREF.findall(tail)
+        found = _STARTXREF.match(self.data, max(0, self.data.rfind(b"startxref")))
         if not found:
             raise PdfError("startxref not found")
-        pos, seen = int(found[-1]), set()
+        pos, seen = int(found[1]), set()
         while pos is not None and pos not in seen:
             seen.add(pos)
             if self.data[pos : pos + 4] != b"xref":

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from papersift.functions.paths import is_listable_name, is_pdf_name
 from papersift.operators.assemble import with_local_path
-from papersift.operators.pdf import TEXT, decode_pdfs, pages_to_text
+from papersift.operators.pdf import COUNT, TEXT, decode_pdfs, pages_to_text
 
 # Page range of documents worth screening, both ends inclusive.
 MIN_PAGES = 3
@@ -37,6 +37,15 @@ def decoded_candidates(files: DataFrame, lo: int = MIN_PAGES, hi: int = MAX_PAGE
     )
 
 
+def screened_listing(files: DataFrame, verdicts: DataFrame, lo: int = MIN_PAGES, hi: int = MAX_PAGES) -> DataFrame:
+    """``file_id, pdf_path, page_count, is_relevant`` of the rows of ``screen_files``; no text is read."""
+    counted = decode_pdfs(screening_candidates(files).select("file_id", F.col("path").alias("pdf_path"), "content"), COUNT)
+    in_range = counted.filter(F.col("page_count").between(lo, hi))
+    return in_range.join(verdicts.select("file_id", "is_relevant"), "file_id", "left").select(
+        "file_id", "pdf_path", "page_count", "is_relevant"
+    )
+
+
 def screen_files(files: DataFrame, verdicts: DataFrame, lo: int = MIN_PAGES, hi: int = MAX_PAGES) -> DataFrame:
     """Screened rows with their ``file_id``: in-range candidates, verdict attached, rejects kept.
 
