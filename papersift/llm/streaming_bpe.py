@@ -85,7 +85,31 @@ class Transducer:
         return ids
 
     def encode_piece(self, piece: str) -> list[int]:
-        return list(self.stream([*piece[:-1], piece[-1] + self.word_end]))
+        symbols = [*piece[:-1], piece[-1] + self.word_end]
+        if len(symbols) < 4 * self.lookahead:  # the stream would hold all of it anyway
+            return [self.vocab[token] for token in self.merge(symbols)]
+        return list(self.stream(symbols))
+
+    def learn(self, chunks: list[str]) -> None:
+        """Remember the ids of new chunks, normalised and cut into pieces by one library call for all."""
+        text = " ".join(chunks)
+        if self.library.normalizer:
+            text = self.library.normalizer.normalize_str(text)
+        parts = text.split(" ")
+        if len(parts) != len(chunks):
+            return  # the normaliser adds or drops spaces: encode_chunk takes them one by one
+        if len(self.chunks) + len(chunks) > CACHED:
+            self.chunks.clear()
+        pieces = iter(self.library.pre_tokenizer.pre_tokenize_str(text))
+        piece, (start, _) = next(pieces, ("", (len(text), 0)))
+        end = -1
+        for chunk, part in zip(chunks, parts):
+            end += 1 + len(part)
+            ids: list[int] = []
+            while start < end:
+                ids += self.known(self.pieces, piece, self.encode_piece)
+                piece, (start, _) = next(pieces, ("", (len(text), 0)))
+            self.chunks[chunk] = ids
 
     @staticmethod
     def known(cache: dict[str, list[int]], text: str, encode: Callable[[str], list[int]]) -> list[int]:
@@ -102,7 +126,11 @@ class Transducer:
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text, as the tokeniser library gives them without added special tokens."""
         ids: list[int] = []
-        for chunk in CHUNK.findall(text):
+        chunks = CHUNK.findall(text)
+        new = [c for c in set(chunks) if c not in self.chunks and len(c) <= 64]
+        if new := [c for c in new if not (self.marks and self.marks.search(c))]:
+            self.learn(new)
+        for chunk in chunks:
             ids += self.chunks.get(chunk) or self.known(self.chunks, chunk, self.encode_chunk)
         return ids
 
