@@ -6,6 +6,7 @@ import codecs
 import json
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -16,9 +17,27 @@ from papersift.llm.vocabularies import read_bytes
 
 # White space as the normaliser sees it; no piece of text reaches across it.
 CHUNK = regex.compile(r"[^\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+# Characters at which str.split cuts although they are no white space to the normaliser.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 CACHED = 400_000
 
 
+class KnownIds(dict):
+    """Ids by text; those of a text not held yet are encoded, and remembered if the text is short."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, text: str) -> tuple[int, ...]:
+        ids = tuple(self.encode(text))
+        if len(text) <= 64:
+            if len(self) >= CACHED:
+                self.clear()
+            self[text] = ids
+        return ids
+
+
 class Transducer:
     """Encodes and decodes with the merge list of a tokeniser file whose pieces end at white space."""
 
@@ -34,8 +53,8 @@ class Transducer:
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.lookahead = sufficient_lookahead(pairs, self.word_end)
-        self.chunks: dict[str, list[int]] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.chunks = KnownIds(self.encode_chunk)
+        self.pieces = KnownIds(self.encode_piece)
         self.tokens = {i: t for t, i in (self.vocab | self.special).items()}
         self.byte_level = (rules.get("decoder") or {}).get("type") == "ByteLevel"
 
@@ -81,7 +100,7 @@ class Transducer:
             elif part:
                 text = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
                 for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(text):
-                    ids += self.known(self.pieces, piece, self.encode_piece)
+                    ids += self.pieces[piece]
         return ids
 
     def encode_piece(self, piece: str) -> list[int]:
@@ -107,32 +126,17 @@ class Transducer:
             end += 1 + len(part)
             ids: list[int] = []
             while start < end:
-                ids += self.known(self.pieces, piece, self.encode_piece)
+                ids += self.pieces[piece]
                 piece, (start, _) = next(pieces, ("", (len(text), 0)))
-            self.chunks[chunk] = ids
-
-    @staticmethod
-    def known(cache: dict[str, list[int]], text: str, encode: Callable[[str], list[int]]) -> list[int]:
-        """``encode(text)``, remembered if the text is short."""
-        ids = cache.get(text)
-        if ids is None:
-            ids = encode(text)
-            if len(text) <= 64:
-                if len(cache) >= CACHED:
-                    cache.clear()
-                cache[text] = ids
-        return ids
+            self.chunks[chunk] = tuple(ids)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text, as the tokeniser library gives them without added special tokens."""
-        ids: list[int] = []
-        chunks = CHUNK.findall(text)
+        chunks = CHUNK.findall(text) if any(c in text for c in SEPARATORS) else text.split()
         new = [c for c in set(chunks) if c not in self.chunks and len(c) <= 64]
         if new := [c for c in new if not (self.marks and self.marks.search(c))]:
             self.learn(new)
-        for chunk in chunks:
-            ids += self.chunks.get(chunk) or self.known(self.chunks, chunk, self.encode_chunk)
-        return ids
+        return list(chain.from_iterable(map(self.chunks.__getitem__, chunks)))
 
     def decoder(self) -> IdDecoder:
         return IdDecoder(self)
