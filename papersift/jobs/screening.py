@@ -11,7 +11,7 @@ from papersift.operators import pdf
 from papersift.operators.language import classify_language
 from papersift.operators.ocr import converted_files
 from papersift.plans.extract import filter_relevant as keep_relevant
-from papersift.plans.screen import MAX_PAGES, MIN_PAGES, SCREENED_COLUMNS, decoded_candidates, screen_files, screened_listing
+from papersift.plans.screen import MAX_PAGES, MIN_PAGES, SCREENED_COLUMNS, decoded_candidates, score_files, screen_files, screened_listing
 from papersift.session import scratch_path
 from papersift.sources import csv as csv_io
 from papersift.sources.tables import CRAWL_FILES, OCR_REPLIES, VERDICT_REPLIES, read_table
@@ -49,6 +49,11 @@ def screen_corpus(spark: SparkSession, root: str) -> DataFrame:
     return screened_files(spark, root).select(*SCREENED_COLUMNS)
 
 
+def quality_score(spark: SparkSession, root: str) -> DataFrame:
+    """Points of each screened file for text, length, language and a first name, and their sum."""
+    return score_files(read_table(spark, root, CRAWL_FILES), verdicts(spark, root))
+
+
 def relevance_counts(spark: SparkSession, root: str) -> DataFrame:
     """Screened rows per non-NULL verdict, largest first."""
     s = listed_files(spark, root).filter(F.col("is_relevant").isNotNull())
