@@ -18,6 +18,7 @@ from papersift.llm.vocabularies import read_bytes
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+STRETCH = 256
 CACHED_WORDS = 300_000
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens"]
 RATES = ["chars_per_token", "fallback_share", "token_evenness"]
@@ -76,6 +77,24 @@ def repeated_words(words: list[str]) -> int:
     return int((np.cumsum(steps) > 0).sum())
 
 
+def evenness(ids: np.ndarray) -> float:
+    """Token entropy as a share of the most possible, averaged over stretches of ``STRETCH`` tokens.
+
+    Over a whole text the share would fall with its length, as common tokens come back ever more
+    often. The last stretch ends with the text; a shorter text is one stretch.
+    """
+    size = min(len(ids), STRETCH)
+    if size < 2:
+        return 1.0
+    if rest := len(ids) % size:
+        ids = np.concatenate([ids[:-rest], ids[-size:]])
+    parts = np.sort(ids.reshape(-1, size), axis=1)
+    first = np.ones(parts.shape, bool)
+    first[:, 1:] = parts[:, 1:] != parts[:, :-1]
+    times = np.diff(np.flatnonzero(first), append=parts.size)
+    return 1 - float((times * np.log(times)).sum() / (parts.size * np.log(size)))
+
+
 def measure(text: str, pieces: WordPieces) -> tuple:
     """The values of ``COUNTS`` and ``RATES`` for one text; the rates are None without a word."""
     words = WORD.findall(text)
@@ -84,11 +103,8 @@ def measure(text: str, pieces: WordPieces) -> tuple:
     lines = [line for line in text.split("\n") if WORD.search(line)]
     chars = sum(map(len, words))
     ids = pieces.ids(words)
-    times = np.bincount(ids)
-    share = times[times > 0] / len(ids)
-    evenness = float(-(share * np.log(share)).sum() / np.log(len(ids))) if len(ids) > 1 else 1.0
     counts = (len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words), len(ids))
-    return (*counts, chars / len(ids), float(pieces.fallback[ids].mean()), evenness)
+    return (*counts, chars / len(ids), float(pieces.fallback[ids].mean()), evenness(ids))
 
 
 def _measured(model: bytes):
@@ -124,7 +140,7 @@ def quality(
       ``fertility_deviations`` times as far as is usual for a text of that length (a mean over n
       words strays by about 1 / sqrt(n), so short texts get a wider band);
     - a share of byte-fallback tokens over ``fallback_margin`` above the median;
-    - a token entropy, as a share of the most that the text's length allows, under
+    - a token entropy per stretch of ``STRETCH`` tokens, as a share of the most possible, under
       ``evenness_floor`` times the median.
 
     Documents without a language form one group of their own; a null or empty text has no words and

@@ -46,6 +46,16 @@ def test_quality_counts_and_verdicts(spark, odd_docs, no_docs, vocabularies):
     assert quality(no_docs, path).collect() == []
 
 
+def test_quality_keeps_long_texts_and_drops_monotonous_ones(spark, vocabularies):
+    draw = random.Random(5)
+    texts = [sentences(draw, draw.randint(3, 30)) for _ in range(80)]
+    texts += [sentences(draw, 4000), ". ".join(" ".join(draw.choices(WORDS[:4], k=12)) for _ in range(30))]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    rows = {r.doc_id: r for r in quality(docs, os.path.join(vocabularies, "piece_bpe_32k.model")).collect()}
+    assert all(rows[i].kept for i in range(81))
+    assert not rows[81].base_failed and not rows[81].kept
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark, odd_docs):
     draw = random.Random(6)
     rows, toxic = [], {}
