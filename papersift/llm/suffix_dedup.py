@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -17,8 +18,10 @@ from papersift.llm.suffix_order import suffix_order
 
 GRAM = 32
 BYTES_AT_ONCE = 4_000_000
+CROWD = 500
 ODD = 0x9E3779B97F4A7C15
 U = np.uint64
+CELLS = "cell long, doc long, at int, most int, split int, body binary"
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
 
@@ -87,8 +90,8 @@ def shares(length: int) -> list[tuple[int, int]]:
     """Ranges of how many bytes a window has before its anchor, small at both ends.
 
     Windows of one range share at least the fewest bytes before and the fewest behind the anchor,
-    so these bytes can be part of a key. Where a passage begins or ends in many documents, that
-    spreads its windows over as many keys as there are different neighbours.
+    so these bytes can be part of a key. A passage in many different surroundings can still bring
+    all of them under one key; ``uncrowded`` then narrows the range.
     """
     top = length - GRAM
     low = [(2**k - 1, min(2 ** (k + 1) - 2, top // 2)) for k in range(top.bit_length()) if 2**k - 1 <= top // 2]
@@ -141,6 +144,54 @@ def _neighbours(length: int):
     return run
 
 
+def _narrower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row of ``_neighbours`` again, once per quarter of its range that it has windows in.
+
+    What the windows of a quarter have in common moves from the body into the key.
+    """
+    import xxhash
+
+    for batch in batches:
+        rows = []
+        for cell, doc, at, most, split, body in zip(*(c.to_pylist() for c in batch.columns)):
+            high, top = split & 0xFFFF, split >> 16
+            left, right = body[:high], body[high:]
+            low, step = top - len(right), top // 4 + 1
+            for a in range(0, top + 1, step):
+                b = min(a + step - 1, top)
+                few, many = max(a, low), min(b, high)
+                if few > many:
+                    continue
+                common = a.to_bytes(4, "little") + left[high - a :] + right[: top - b]
+                key = xxhash.xxh64_intdigest(common, cell & 0xFFFFFFFFFFFFFFFF)
+                inner = left[high - many : high - a] + right[top - b : top - few]
+                rows.append((key - (1 << 64) if key >> 63 else key, doc, at, most - high + many, (many - a) | (b - a) << 16, inner))
+        columns = zip(*rows) if rows else [[]] * 6
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, batch.schema)], batch.schema.names)
+
+
+def uncrowded(around: DataFrame) -> DataFrame:
+    """``around`` with no more than ``CROWD`` different bodies in any cell.
+
+    Crowded cells are dealt anew by narrower ranges. At a single place the key is the whole window
+    and the body is empty, so that all rows of a cell are equal.
+    """
+    done, rows = [], around
+    while True:
+        many = rows.where("split > 65535").groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD)
+        many = materialise(many.select("cell"), "large_cells")
+        if many.isEmpty():
+            break
+        bodies = rows.join(many, "cell").select("cell", "split", "body").distinct()
+        crowded = bodies.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD)
+        crowded = materialise(crowded.select("cell"), "crowded_cells")
+        if crowded.isEmpty():
+            break
+        done.append(rows.join(crowded, "cell", "left_anti"))
+        rows = materialise(rows.join(crowded, "cell").select(around.columns).mapInArrow(_narrower, CELLS), "narrower", True)
+    return reduce(DataFrame.unionByName, [*done, rows])
+
+
 def repeated_windows(bodies: list[tuple[int, bytes, int]]) -> list[list[tuple[int, int]]]:
     """For each (split, body, times) of one cell, the ranges of its windows that occur elsewhere too.
 
@@ -211,9 +262,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     doubtful = contexts.join(shared, "anchor").select("run.doc", F.struct("anchor", "run.at", "run.first", "run.last").alias("run"))
     asked = doubtful.groupBy("doc").agg(F.collect_list("run").alias("runs"))
     texts = docs.join(asked, "doc").select("doc", "text", "runs")
-    around = materialise(
-        texts.mapInArrow(_neighbours(length), "cell long, doc long, at int, most int, split int, body binary"), "surroundings", True
-    )
+    around = uncrowded(materialise(texts.mapInArrow(_neighbours(length), CELLS), "surroundings", True))
     bodies = around.groupBy("cell", "split", "body").agg(F.count(F.lit(1)).alias("times"))
     sorted_cells = bodies.select("cell", "split", "body", "times").repartition("cell").sortWithinPartitions("cell")
     judged = materialise(sorted_cells.mapInArrow(_judge, "cell long, split int, body binary, low int, high int"), "judged", True)
@@ -260,7 +309,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
 
     Windows are found equal in two steps. Those whose whole surroundings are copied are settled by
     counting hashes. For the rest, whose anchor recurs in other surroundings, the bytes around it
-    are fetched and sorted as suffixes, in cells that hold only windows with much in common.
+    are fetched and sorted as suffixes, in cells of bounded size that hold only windows with much in
+    common.
     """
     others = [F.struct(*(c for c in docs.columns if c != text_col)).alias("row")] if carry else []
     rows = text_rows(docs, id_col, text_col, F.xxhash64(F.col(id_col), F.col(text_col)).alias("doc"), *others)

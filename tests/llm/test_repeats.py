@@ -6,6 +6,7 @@ from collections import Counter
 from hypothesis import given
 from hypothesis import strategies as st
 
+from papersift.llm import suffix_dedup
 from papersift.llm.suffix_dedup import remove_repeats
 from papersift.llm.suffix_order import suffix_order
 
@@ -52,6 +53,22 @@ def test_many_short_overlapping_repeats(spark):
     check(spark, ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(60)], 40)
 
 
+def test_a_passage_in_many_surroundings_is_spread(spark, monkeypatch):
+    judge = suffix_dedup._judge
+
+    def judge_small_cells(batches):
+        batches = list(batches)
+        sizes = Counter(cell for batch in batches for cell in batch.column(0).to_pylist())
+        assert max(sizes.values(), default=0) <= 500
+        yield from judge(batches)
+
+    monkeypatch.setattr(suffix_dedup, "_judge", judge_small_cells)
+    draw = random.Random(3)
+    noise = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    passage = noise(350)
+    check(spark, [noise(150) + passage[draw.randrange(3) :] + noise(150) for _ in range(700)], 200)
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = remove_repeats(odd_docs, carry=True).collect()
     assert len(rows) == odd_docs.count()
