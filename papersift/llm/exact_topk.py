@@ -33,7 +33,9 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, pivots: np.ndarray, k: int):
-    """(query id, row id, score) of the ``k`` best rows per query by inner product, ties to smaller ids.
+    """(query id, row id, score) of the ``k`` best ids per query by inner product, ties to smaller ids.
+
+    An id that several rows hold counts once, by its best score.
 
     By the triangle inequality no row is nearer to a query than their distances to any pivot
     differ, and the largest such difference caps the inner product. Rows are scored in the order of
@@ -56,7 +58,8 @@ def search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids
             some = some[cap[some] > -np.inf]
             scores = np.concatenate([best_scores, rows[some] @ q])
             ids = np.concatenate([best_ids, row_ids[some]])
-            top = np.lexsort((ids, -scores))[:k]
+            ranked = np.lexsort((ids, -scores))
+            top = ranked[np.sort(np.unique(ids[ranked], return_index=True)[1])[:k]]
             best_scores, best_ids, at, step = scores[top], ids[top], at + step, step * 2
         found.append((np.full(len(best_ids), own), best_ids, best_scores))
     return [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
@@ -90,11 +93,12 @@ def top_k(
     hold a null or non-finite component take no part; shorter ones count as filled up with zeros.
 
     Both sides are dealt into blocks of about ``block`` rows by a hash, and every two blocks meet in
-    one task that keeps ``k`` rows per query. The pivots are a fixed number of rows, spread widely.
+    one task that keeps ``k`` ids per query. The pivots are a fixed number of rows, spread widely.
     """
     ship_package(vectors.sparkSession)
     shape = lambda df: df.select(F.col(id_col).cast("long").alias("id"), scaled(F.col(vector_col)).alias("v")).where("id IS NOT NULL AND v IS NOT NULL")
-    rows, asked = materialise(shape(vectors), "vectors"), materialise(shape(queries), "queries")
+    # Equal rows would all be dealt into one block.
+    rows, asked = materialise(shape(vectors).distinct(), "vectors"), materialise(shape(queries).distinct(), "queries")
     n, width = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     width = max(width, asked.agg(F.coalesce(F.max(F.size("v")), F.lit(0))).first()[0])
     pool = _matrix(rows.orderBy(F.xxhash64("id"), "id").limit(8 * pivots).select("v").toArrow().column("v"), width) if n else np.zeros((1, width), np.int64)

@@ -111,3 +111,21 @@ def test_top_k_equals_brute_force(spark):
     assert top_k(table.limit(0), table).collect() == []
     few = table.where("vec_id < 4")
     assert top_k(few, few, k=10).count() == 12
+
+
+def test_top_k_counts_repeated_ids_once(spark):
+    make = np.random.default_rng(10)
+    vectors = make.normal(size=(200, 6)).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    rows += rows[:100] * 12 + [(i, (v * 1.5).tolist()) for i, v in enumerate(vectors[:50])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    queries = spark.createDataFrame(rows[150:160], table.schema)
+    whole = [(i, np.floor(np.array(v) * 1024).astype(np.int64)) for i, v in rows]
+    want = []
+    for q, asked in whole[150:160]:
+        best = {}
+        for i, v in whole:
+            if i != q:
+                best[i] = max(best.get(i, -(10**12)), int(v @ asked))
+        want += [(q, k + 1, i, s) for k, (i, s) in enumerate(sorted(best.items(), key=lambda p: (-p[1], p[0]))[:10])]
+    assert sorted(map(tuple, top_k(table, queries, k=10, pivots=8, block=64).collect())) == want
