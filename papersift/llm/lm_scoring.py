@@ -3,124 +3,152 @@
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papersift.llm.storage import materialise, text_rows
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 CACHED_WORDS = 300_000
-UNIGRAM, BIGRAM = 0, 1
+START = 0
+WEIGHT = 5.0
+UNSEEN = 0.1
+#: Losses are added up as whole numbers of this part of a bit, so that their order does not matter.
+UNIT = 2.0**-20
 
 
 class WordIds(dict):
-    """A 32-bit number per lower-cased word; the same in every task and for both models."""
+    """A 64-bit number per lower-cased word, the same in every task."""
 
     def __missing__(self, word: bytes) -> int:
+        import xxhash
+
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = number = zlib.crc32(word)
+        self[word] = number = xxhash.xxh64_intdigest(word)
         return number
 
 
-def slots(texts: list[bytes], ids: WordIds, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each word in ``texts``: its text, its slot, the slot before it and that of both together.
+def pair_numbers(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One 64-bit number for both words."""
+    pair = before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    pair = ((pair ^ (pair >> np.uint64(32))) + word.view(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+    return (pair ^ (pair >> np.uint64(29))).view(np.int64)
+
+
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal rows begin in sorted ``columns``, and their lengths."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    first = np.flatnonzero(new)
+    return first, np.diff(first, append=len(new))
+
 
-    The first word of a text follows a start mark with a slot of its own.
+def word_pairs(texts: list[bytes], ids: WordIds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each word in ``texts``: its text, the number of the word before it, and its own.
+
+    The first word of a text follows the mark ``START``.
     """
     found = [WORD.findall(t.lower()) for t in texts]
     sizes = np.fromiter(map(len, found), np.int64, len(found))
     words = np.fromiter((ids[w] for f in found for w in f), np.uint64, int(sizes.sum()))
     before = np.empty_like(words)
     before[1:] = words[:-1]
-    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-    before[starts] = zlib.crc32(b"\x00start")
-    mix = lambda x: ((x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
-    pair = (before << np.uint64(32)) | words
-    pair ^= pair >> np.uint64(31)
-    return np.repeat(np.arange(len(texts)), sizes), mix(words), mix(before), mix(pair * np.uint64(0xD6E8FEB86659FD93))
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+    return np.repeat(np.arange(len(texts)), sizes), before.view(np.int64), words.view(np.int64)
 
 
-def count_ngrams(docs: DataFrame, bits: int) -> DataFrame:
-    """``kind, slot, n``: how often each unigram and bigram slot occurs in the whole texts of ``docs``.
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word pairs of some texts at a time, with their number in all texts and in those of the target.
 
-    Each task adds up its own texts first, so what is shuffled per task has a fixed bound.
+    They come in the order of their words, so that what is shuffled compresses well.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, counts = WordIds(), np.zeros((2, 1 << bits), np.int64)
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                texts = [t.as_py() or b"" for t in batch.column(1).slice(at, 1000)]
-                _, word, _, pair = slots(texts, ids, bits)
-                np.add.at(counts[UNIGRAM], word, 1)
-                np.add.at(counts[BIGRAM], pair, 1)
-        for kind in (UNIGRAM, BIGRAM):
-            used = np.flatnonzero(counts[kind])
-            arrays = [pa.array(np.full(len(used), kind, np.int32)), pa.array(used.astype(np.int32)), pa.array(counts[kind][used])]
-            yield pa.RecordBatch.from_arrays(arrays, ["kind", "slot", "n"])
-
-    partial = text_rows(docs).mapInArrow(run, "kind int, slot int, n long")
-    return partial.groupBy("kind", "slot").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class NgramModel:
-    """Bigram probabilities that fall back on unigrams, over a vocabulary of 2**bits slots.
-
-    A word's slot is a hash of the word, so target and background models share one vocabulary
-    without an exchange, and the tables are of fixed size whatever the corpus holds.
+    ids = WordIds()
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            part = batch.slice(at, 1000)
+            text, before, word = word_pairs([t.as_py() or b"" for t in part.column(0)], ids)
+            order = np.lexsort((before, word))
+            near = part.column(1).to_numpy(zero_copy_only=False)[text[order]]
+            before, word = before[order], word[order]
+            first, times = runs(before, word)
+            close = np.add.reduceat(near.astype(np.int64), first) if len(first) else times
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (before[first], word[first], times, close))), ["before", "word", "far", "near"])
+
+
+def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's different word pairs and how often it has them."""
+    ids = WordIds()
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            part = batch.slice(at, 1000)
+            text, before, word = word_pairs([t.as_py() or b"" for t in part.column(1)], ids)
+            pair = pair_numbers(before, word)
+            order = np.lexsort((pair, text))
+            text, pair = text[order], pair[order]
+            first, times = runs(text, pair)
+            doc = part.column(0).to_numpy()[text[first]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (doc, pair[first], times.astype(np.int32)))), ["doc", "pair", "n"])
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        before, word = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        arrays = [pa.array(pair_numbers(before, word)), pa.array(before == START), batch.column(2), batch.column(3)]
+        yield pa.RecordBatch.from_arrays(arrays, ["pair", "starts", "near", "far"])
+
+
+def pair_losses(rows: DataFrame) -> DataFrame:
+    """``pair, starts, near, far``: what each word pair of ``rows(text, near)`` costs under both models.
+
+    A model's probability of a word is its share after the word before it, drawn towards its share
+    of all words. Both models have one vocabulary, the words of all texts. ``starts`` marks pairs
+    that begin a text.
     """
+    both = [F.sum(c).alias(c) for c in ("far", "near")]
+    counted = rows.mapInArrow(_counted, "before long, word long, far long, near long")
+    pairs = materialise(counted.groupBy("before", "word").agg(*both), "pairs", True)
+    named = lambda name: [F.sum(c).alias(f"{name}_{c}") for c in ("far", "near")]
+    words = materialise(pairs.groupBy("word").agg(*named("word")), "words")
+    befores = materialise(pairs.groupBy("before").agg(*named("before")), "befores")
+    size, *totals = words.agg(F.count(F.lit(1)), F.sum("word_far"), F.sum("word_near")).first()
+    total = dict(zip(("far", "near"), totals))
 
-    unigrams: np.ndarray
-    bigrams: np.ndarray
-    weight: float = 5.0
+    def loss(model: str) -> Column:
+        alone = (F.col(f"word_{model}") + UNSEEN) / ((total[model] or 0) + UNSEEN * max(size, 1))
+        bits = -F.log2((F.col(model) + WEIGHT * alone) / (F.col(f"before_{model}") + WEIGHT))
+        return F.round(bits / UNIT).cast("int").alias(model)
 
-    @classmethod
-    def of(cls, counts: DataFrame, bits: int) -> NgramModel:
-        rows, tables = counts.toArrow(), np.zeros((2, 1 << bits), np.float32)
-        tables[rows["kind"].to_numpy(), rows["slot"].to_numpy()] = rows["n"].to_numpy()
-        return cls(*tables)
+    known = pairs.join(words, "word").join(befores, "before").select("before", "word", loss("near"), loss("far"))
+    return materialise(known.mapInArrow(_numbered, "pair long, starts boolean, near int, far int"), "losses", True)
 
-    def loss(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Negative log2 probability of each word after the one before it."""
-        total = float(self.unigrams.sum(dtype=np.float64))
-        alone = (self.unigrams[word] + 0.1) / (total + 0.1 * len(self.unigrams))
-        # Slots are shared, so a pair can be counted more often than its first word.
-        seen = np.maximum(self.unigrams[before], self.bigrams[pair])
-        return -np.log2((self.bigrams[pair] + self.weight * alone) / (seen + self.weight))
 
-
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, bits: int = 20) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, score`` for every document of ``docs``.
 
     The background model is counted over all of ``docs``, the target model over those whose
     ``doc_id`` is in ``target``. Losses are bits per word, and ``score`` is target minus background:
     the lower, the more the text is like the target. A text without words has null losses and
     score; repeated rows count as often as they occur; with an empty target its loss is uniform.
+
+    Words and word pairs are counted one by one in tables that grow with the corpus, and each
+    text's pairs are joined to them.
     """
-    wanted = target.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    background = NgramModel.of(materialise(count_ngrams(docs, bits), "background"), bits)
-    close = NgramModel.of(materialise(count_ngrams(docs.join(wanted, "doc_id", "left_semi"), bits), "target"), bits)
-    models = docs.sparkSession.sparkContext.broadcast((close, background))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds()
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                doc, *place = slots([t.as_py() or b"" for t in part.column(1)], ids, bits)
-                n = np.bincount(doc, minlength=len(part))
-                near, far = (np.bincount(doc, m.loss(*place), len(part)) / np.maximum(n, 1) for m in models.value)
-                arrays = [part.column(0), pa.array(n), *(pa.array(v, mask=n == 0) for v in (near, far, near - far))]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    rows = text_rows(docs)
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")
+    wanted = target.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("near", F.lit(True))
+    rows = text_rows(docs, "doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
+    losses = pair_losses(rows.join(wanted, "doc_id", "left").select("text", F.coalesce("near", F.lit(False)).alias("near")))
+    found = rows.select("doc", "text").mapInArrow(_by_text, "doc long, pair long, n int").join(losses, "pair")
+    # Repeated rows share a key; each of them has one pair that starts a text.
+    sums = found.groupBy("doc").agg(
+        F.sum("n").alias("words"), F.count_if("starts").alias("copies"), *(F.sum(F.col("n") * F.col(c).cast("long")).alias(c) for c in ("near", "far"))
+    )
+    by_doc = materialise(sums, "scores", True)
+    near, far = (F.col(c) * UNIT / F.col("words") for c in ("near", "far"))
+    n_words = F.coalesce((F.col("words") / F.col("copies")).cast("long"), F.lit(0).cast("long"))
+    return rows.select("doc_id", "doc").join(by_doc, "doc", "left").select(
+        "doc_id", n_words.alias("n_words"), near.alias("target_loss"), far.alias("background_loss"), (near - far).alias("score")
+    )

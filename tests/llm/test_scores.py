@@ -85,12 +85,37 @@ def test_texts_like_the_target_score_lower(spark, odd_docs, no_docs):
     rows = [(i, " ".join(draw.choices(WORDS[:half] if i % 2 else WORDS[half:], k=50))) for i in range(200)]
     docs = spark.createDataFrame(rows + [(900, None), (901, " ")], "doc_id long, text string")
     target = spark.createDataFrame([(i,) for i in range(1, 100, 2)] + [(None,)], "doc_id long")
-    scores = {r.doc_id: r for r in cross_entropy_difference(docs, target, bits=14).collect()}
+    scores = {r.doc_id: r for r in cross_entropy_difference(docs, target).collect()}
     held_out = [i for i in range(100, 200)]
     assert max(scores[i].score for i in held_out if i % 2) < min(scores[i].score for i in held_out if i % 2 == 0)
     assert scores[900].score is None and scores[901].n_words == 0
-    assert cross_entropy_difference(odd_docs, target.limit(0), bits=10).count() == len(ODD_ROWS)
-    assert cross_entropy_difference(no_docs, target, bits=10).collect() == []
+    assert cross_entropy_difference(odd_docs, target.limit(0)).count() == len(ODD_ROWS)
+    assert cross_entropy_difference(no_docs, target).collect() == []
+
+
+def test_losses_equal_plain_counts(spark):
+    draw = random.Random(12)
+    texts = {i: " ".join(f"w{int(draw.paretovariate(0.5)) % 5000}" for _ in range(draw.randint(1, 60))) for i in range(120)}
+    rows = [*texts.items(), (0, texts[0]), (0, texts[0])]
+    near = [t for i, t in rows if i < 40]
+
+    def model(some):
+        pairs = Counter(p for t in some for p in zip([None, *t.split()], t.split()))
+        words, before = Counter(), Counter()
+        for (b, w), n in pairs.items():
+            words[w] += n
+            before[b] += n
+        size = len({w for t in texts.values() for w in t.split()})
+        alone = lambda w: (words[w] + 0.1) / (sum(words.values()) + 0.1 * size)
+        return lambda t: -np.mean([np.log2((pairs[b, w] + 5 * alone(w)) / (before[b] + 5)) for b, w in zip([None, *t.split()], t.split())])
+
+    close, whole = model(near), model([t for _, t in rows])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = cross_entropy_difference(docs, docs.where("doc_id < 40").select("doc_id")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.n_words == len(texts[r.doc_id].split())
+        assert np.allclose([r.target_loss, r.background_loss], [close(texts[r.doc_id]), whole(texts[r.doc_id])], atol=1e-5)
 
 
 def test_top_k_equals_brute_force(spark):
