@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papersift.llm import exact_topk, lm_scoring, packing, quality, sharding, simhash, streaming_bpe, suffix_dedup, token_counts, toxicity
+from papersift.llm import exact_topk, language_id, lm_scoring, packing, quality, sharding, simhash, streaming_bpe, suffix_dedup, token_counts, toxicity
 from papersift.llm.vocabularies import tokenizer_file
 from papersift.sources.tables import read_table
 
@@ -92,3 +92,12 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """One of 16 shards and a slot in it for every document; the id and the shard count decide."""
     placed = sharding.assign_shards(documents(spark, root), 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from two thirds of those whose language is known."""
+    docs = documents(spark, root)
+    # A row without an id can't be dealt to either side, and counts as held out.
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(True))
+    found = language_id.identify_languages(docs, language_id.train(docs, ~apart))
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
