@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papersift.llm import exact_topk, language_id, lm_scoring, packing, quality, sharding, simhash, streaming_bpe, suffix_dedup, token_counts, toxicity
+from papersift.llm import exact_topk, language_id, lm_scoring, packing, periodic_runs, quality, sharding, simhash, streaming_bpe, suffix_dedup, token_counts, toxicity
 from papersift.llm.vocabularies import tokenizer_file
 from papersift.sources.tables import read_table
 
@@ -101,3 +101,20 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(True))
     found = language_id.identify_languages(docs, language_id.train(docs, ~apart))
     return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in each document, its most repetitive one, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(docs)
+    # Of two runs with the same number of periods, the first one stays; whole numbers keep the comparison exact.
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    strongest = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    return found.withColumn("top", strongest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"top.{c}").alias(c) for c in ("start", "length", "period")),
+        F.expr("(1000 * top.length) div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
