@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papersift.llm import exact_topk, language_id, lm_scoring, packing, periodic_runs, quality, sharding, simhash, streaming_bpe, suffix_dedup, token_counts, toxicity
+from papersift.llm import exact_topk, language_id, lm_scoring, packing, periodic_runs, quality, sharding, simhash, spelling, streaming_bpe, suffix_dedup, token_counts, toxicity
 from papersift.llm.vocabularies import tokenizer_file
 from papersift.sources.tables import read_table
 
@@ -118,3 +118,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def spelling_forms(docs: DataFrame) -> DataFrame:
+    """The usual form of every word that all texts have at least twice, and how many words are one character away."""
+    return spelling.spelling_variants(docs, min_chars=7, min_count=2, ratio=10)

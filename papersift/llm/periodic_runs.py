@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from papersift.llm.storage import text_rows
+from papersift.llm.suffix_array import suffix_array
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SUFFIXES_AT_ONCE = 1 << 20
@@ -42,35 +43,6 @@ def repeated_stretches(hashes: np.ndarray, text: np.ndarray, window: int) -> np.
     return np.cumsum(steps)[:-1] > 0
 
 
-def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes of ``symbols`` in order, and the place of each suffix in that order, by prefix doubling.
-
-    Only suffixes that still tie with another are sorted again.
-    """
-    n = len(symbols)
-    order = np.argsort(symbols, kind="stable")
-    new = np.diff(symbols[order], prepend=-1) != 0
-    rank = np.empty(n, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    width = 1
-    while True:
-        tied = ~new
-        tied[:-1] |= ~new[1:]
-        at = np.flatnonzero(tied)
-        if not len(at):
-            return order, rank
-        held = order[at]
-        onward = held + width
-        after = np.where(onward < n, rank[np.minimum(onward, n - 1)], -1)
-        group = rank[held]
-        again = np.lexsort((after, group))
-        held, group, after = held[again], group[again], after[again]
-        order[at] = held
-        new[at] = (np.diff(group, prepend=-1) != 0) | (np.diff(after, prepend=-2) != 0)
-        rank[held] = np.maximum.accumulate(np.where(new[at], at, 0))
-        width *= 2
-
-
 def common_prefixes(symbols: np.ndarray, order: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """For every place but the first, how many symbols its suffix shares with the one before it."""
     n = len(symbols)
