@@ -19,7 +19,7 @@ from papersift.functions.paths import (
     last_segment,
     parent_folder,
 )
-from papersift.operators.ranking import global_index, rank_within
+from papersift.operators.ranking import global_index, running_sums
 
 # Files per subset of one screening run.
 SUBSET_SIZE = 10_000
@@ -100,49 +100,35 @@ def assign_unique_names(
     For each name the holder with the smallest path keeps it unless ``taken`` (a one-column
     DataFrame of names already in the target) has it. Every other file, in path order, takes
     ``<stem>_<k><ext>`` for the smallest ``k >= 1`` not equal to an input name, a taken name or a
-    name assigned before. Candidate suffixes are generated per name, names in use are removed
-    with an anti-join, and the m-th file without a name is paired with the m-th free suffix.
-    """
-    spark = files.sparkSession
-    rows = files.select("path", F.col(name_col).alias("name"))
-    target = (
-        taken.select(F.col(taken.columns[0]).alias("name")).distinct()
-        if taken is not None
-        else spark.createDataFrame([], "name string")
-    )
-    in_use = rows.select("name").union(target).distinct()
+    name assigned before.
 
-    ranked = rank_within(rows, "name", ["path"])
-    ranked = ranked.join(target.withColumn("in_target", F.lit(True)), "name", "left").withColumn(
-        "in_target", F.coalesce("in_target", F.lit(False))
-    )
-    keeps = (F.col("rank") == 1) & ~F.col("in_target")
-    kept = ranked.filter(keeps).select("path", F.col("name").alias("dest_name"))
-    waiting = ranked.filter(~keeps).withColumn(
-        "m", F.col("rank") - F.when(F.col("in_target"), 0).otherwise(1)
+    Files of one name are counted in path order by ``running_sums``, which spreads a name that very
+    many files share. The m-th file without a name gets the m-th free suffix: m plus the number of
+    suffixes in use below it, which a second count over files and used suffixes together gives.
+    """
+    rows = files.select(F.col(name_col).alias("name"), F.lit(1).alias("file"), F.lit(0).alias("taken"), "path")
+    if taken is not None:
+        names = taken.select(F.col(taken.columns[0]).alias("name")).distinct()
+        rows = rows.unionByName(names.select("name", F.lit(0).alias("file"), F.lit(1).alias("taken"), F.lit("").alias("path")))
+    counted = running_sums(rows, "name", ["file", "path"], ["file", "taken"])
+    place = F.col("before_file") + F.col("before_taken")
+    kept = counted.filter((F.col("file") == 1) & (place == 0)).select("path", F.col("name").alias("dest_name"))
+    waiting = counted.filter((F.col("file") == 1) & (place > 0)).select("name", place.alias("at"), F.lit(0).alias("used"), "path")
+
+    # Each name in use appears once as the first of its rows; some of them read <stem>_<k><ext>.
+    stem, ext = file_stem(F.col("name")), file_extension(F.col("name"))
+    suffix = F.regexp_extract(stem, r"(?s)_([1-9][0-9]*)\z", 1).try_cast("long")
+    used = counted.filter(place == 0).select(
+        F.concat(F.regexp_extract(stem, r"(?s)\A(.*)_[1-9][0-9]*\z", 1), ext).alias("name"), suffix.alias("k"), F.lit(1).alias("used")
+    ).filter(F.col("k").isNotNull())
+    # At k the free suffixes passed so far are k minus the used ones up to it.
+    gaps = running_sums(used, "name", ["k"], ["used"]).select(
+        "name", (F.col("k") - F.col("before_used") - 1).alias("at"), "used", F.lit(None).cast("string").alias("path")
     )
-
-    # Upper bound of names in use that can equal a candidate of each name: those that parse as
-    # <stem>_<k><ext>.
-    used = in_use.select(
-        file_stem(F.col("name")).alias("s"), file_extension(F.col("name")).alias("e")
-    ).filter(F.col("s").rlike(r"(?s)_[1-9][0-9]*\z"))
-    used_per_name = used.select(
-        F.concat(F.regexp_extract("s", r"(?s)\A(.*)_[1-9][0-9]*\z", 1), F.col("e")).alias("name")
-    ).groupBy("name").agg(F.count(F.lit(1)).alias("t"))
-
-    need = waiting.groupBy("name").agg(F.max("m").alias("r"))
-    candidates = (
-        need.join(used_per_name, "name", "left")
-        .select("name", F.explode(F.sequence(F.lit(1), F.col("r") + F.coalesce("t", F.lit(0)))).alias("k"))
-        .withColumn(
-            "candidate",
-            F.concat(file_stem(F.col("name")), F.lit("_"), F.col("k").cast("string"), file_extension(F.col("name"))),
-        )
+    placed = running_sums(waiting.unionByName(gaps), "name", ["at", "used"], ["used"]).filter("used = 0")
+    renamed = placed.select(
+        "path", F.concat(stem, F.lit("_"), (F.col("at") + F.col("before_used")).cast("string"), ext).alias("dest_name")
     )
-    free = candidates.join(in_use.withColumnRenamed("name", "candidate"), "candidate", "left_anti")
-    free_ranked = rank_within(free, "name", ["k"], name="m")
-    renamed = waiting.join(free_ranked, ["name", "m"]).select("path", F.col("candidate").alias("dest_name"))
     return kept.unionByName(renamed)
 
 

@@ -1,9 +1,12 @@
 """Naming, splitting, sampling and capping: exact results that do not depend on partitioning."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from papersift.operators import assemble
+from papersift.operators.ranking import running_sums
 
 
 def _names(spark, paths, taken=None, parts=1):
@@ -79,3 +82,42 @@ def test_limit_candidates(spark):
     ]
     assert assemble.limit_candidates(df, None).count() == 30
     assert assemble.limit_candidates(df, 0).count() == 30
+
+
+def _plain_names(paths, taken):
+    """The rule applied to one file after another."""
+    names = {p: p.rsplit("/", 1)[-1] for p in paths}
+    in_use, found = set(names.values()) | set(taken), {}
+    for path in sorted(paths):
+        name = names[path]
+        if name not in taken and name not in found.values():
+            found[path] = name
+            continue
+        stem, dot, ext = name.rpartition(".")
+        stem, ext = (stem, dot + ext) if stem else (name, "")
+        k = next(k for k in range(1, 10**6) if f"{stem}_{k}{ext}" not in in_use)
+        found[path] = f"{stem}_{k}{ext}"
+        in_use.add(found[path])
+    return found
+
+
+def test_names_equal_the_rule_applied_one_by_one(spark):
+    draw = random.Random(11)
+    pool = ["a.pdf", "a_1.pdf", "a_2.pdf", "a_1_1.pdf", "b.pdf", "b_9.pdf", "a_03.pdf", "c", "c_1", "a_99999999999999999999.pdf"]
+    for n in (1, 30, 300):
+        paths = [f"d{i:03d}/{draw.choice(pool)}" for i in range(n)]
+        taken = draw.sample(pool + ["a_4.pdf", "a_7.pdf", "b_1.pdf"], 5)
+        assert _names(spark, paths, taken, parts=3) == _plain_names(paths, taken)
+
+
+def test_a_name_of_very_many_files_is_spread(spark):
+    files = spark.range(20_000).selectExpr("concat('site/', lpad(id, 6, '0'), '/fulltext.pdf') AS path", "'fulltext.pdf' AS file_name")
+    taken = spark.range(1, 5_000, 2).selectExpr("concat('fulltext_', id, '.pdf') AS name")
+    rows = running_sums(files.withColumn("one", F.lit(1)), "file_name", ["path"], ["one"])
+    assert rows.where("before_one <> CAST(split(path, '/')[1] AS long)").isEmpty()
+    # Whole groups never meet in one task: the counting window is dealt by task and name.
+    assert "hashpartitioning(_part" in rows._jdf.queryExecution().toString()
+    named = assemble.assign_unique_names(files, taken).select("dest_name")
+    assert named.distinct().count() == 20_000 and named.join(taken, named.dest_name == taken.name).isEmpty()
+    last = named.select(F.max(F.regexp_extract("dest_name", "_([0-9]+)", 1).try_cast("long"))).first()[0]
+    assert last == 19_999 + 2_500
