@@ -19,8 +19,8 @@ from papersift.functions.paths import (
 from papersift.operators import assemble
 from papersift.operators import pdf
 from papersift.operators.assemble import with_local_path
-from papersift.plans import collate as collation
-from papersift.plans.collate import collate_manifest, collation_counts, export_collated
+from papersift.plans import library
+from papersift.plans.collate import MANIFEST_COLUMNS, collate_manifest, collation_counts, text_flags
 from papersift.plans.screen import MAX_PAGES, MIN_PAGES
 from papersift.session import cut_lineage, scratch_path
 from papersift.sources.tables import CRAWL_FILES, crawl_listing, read_table
@@ -183,61 +183,64 @@ def page_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collate_corpus(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """The collation manifest: ``source_path, file_name, has_text, dest_name, copied``."""
-    return collate_manifest(_files(spark, root), max_files=max_files)
+    """Copy the valid PDFs into a fresh flat folder: ``source_path, file_name, has_text, dest_name, copied``."""
+    return library.add_crawl(_files(spark, root), scratch_path(spark, "collated"), max_files).select(*MANIFEST_COLUMNS)
 
 
 def collation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Files found and copied by one collation run."""
-    return collation_counts(collate_manifest(_files(spark, root)))
+    return collation_counts(text_flags(_files(spark, root)))
 
 
 def export_files(spark: SparkSession, root: str) -> DataFrame:
     """Copy each collated file into a fresh folder: ``dest_name, length, modification_time``."""
-    files = _files(spark, root)
-    written = export_collated(files, collate_manifest(files), scratch_path(spark, "collated"))
-    return written.select("dest_name", "length", "modification_time")
+    folder = scratch_path(spark, "collated")
+    library.add_crawl(_files(spark, root), folder)
+    return library.copies(spark, folder)
+
+
+def _split(spark: SparkSession, root: str, size: int) -> tuple[DataFrame, DataFrame]:
+    """The collated files with their subset, copied into a folder per subset, and the table of copies."""
+    folder = scratch_path(spark, "subsets")
+    entries = library.add_crawl(_files(spark, root), folder, subset_size=size).filter("copied")
+    name = F.concat(F.lit("subset_"), F.col("subset_id").cast("string")).alias("subset_name")
+    return entries.select("dest_name", "subset_id", name), library.copies(spark, folder)
 
 
 def split_into_subsets(spark: SparkSession, root: str, size: int = assemble.SUBSET_SIZE) -> DataFrame:
-    """Collated files in numbered subsets of ``size`` by name: ``dest_name, subset_id, subset_name``."""
-    manifest = collate_manifest(_files(spark, root))
-    return assemble.split_into_subsets(manifest.filter("copied"), size)
+    """Copy the collated files into folders ``subset_<k>``, ``size`` in each by name: ``dest_name, subset_id, subset_name``."""
+    return _split(spark, root, size)[0]
 
 
 def export_subsets(spark: SparkSession, root: str, size: int = assemble.SUBSET_SIZE) -> DataFrame:
-    """Copy the collated files into ``subset_<k>`` folders of a fresh folder, ``size`` per subset.
+    """As ``split_into_subsets``, with the ``length`` of every copied file as written."""
+    subsets, written = _split(spark, root, size)
+    return subsets.join(written.select("dest_name", "length"), "dest_name")
+
+
+#: Files changed before this moment make up the first of two crawls.
+SECOND_CRAWL = "2022-01-01 00:00:00+00:00"
+
 
-    Returns ``dest_name, subset_id, subset_name, length`` of every copied file as written.
+def add_crawl(spark: SparkSession, root: str, since: str = SECOND_CRAWL, size: int = assemble.SUBSET_SIZE) -> DataFrame:
+    """Collate and split the files from before ``since``, then add all others as a later crawl.
+
+    Names and subsets of the first crawl stay, and only new files are copied. Returns ``file_id,
+    dest_name, subset_id, added`` of every copied file; ``added`` marks those of the second crawl.
     """
-    files = _files(spark, root)
-    manifest = collate_manifest(files)
-    subsets = cut_lineage(assemble.split_into_subsets(manifest.filter("copied"), size))
-    sources = subsets.join(manifest.select("dest_name", F.col("source_path").alias("path")), "dest_name").join(
-        files.select("path", "content", "modification_time"), "path"
-    )
-    written = collation.export_subsets(sources.select("dest_name", "content", "modification_time"), subsets,
-                             scratch_path(spark, "subsets"))
-    sizes = written.select(
-        F.substring_index("dest_name", "/", -1).alias("dest_name"), F.col("length").alias("length")
-    )
-    return subsets.join(sizes, "dest_name").select("dest_name", "subset_id", "subset_name", "length")
+    files, folder = _files(spark, root), scratch_path(spark, "crawls")
+    library.add_crawl(files.filter(F.col("modification_time") < F.lit(since).cast("timestamp")), folder, subset_size=size)
+    entries = library.add_crawl(files, folder, subset_size=size).filter("copied")
+    named = files.select("file_id", F.col("path").alias("source_path")).join(entries, "source_path")
+    return named.select("file_id", "dest_name", "subset_id", (F.col("crawl") > 1).alias("added"))
 
 
 def subset_summary(spark: SparkSession, root: str, size: int = assemble.SUBSET_SIZE) -> DataFrame:
-    """File total, subset count and ordered subset names of a split."""
-    return subset_counts(split_into_subsets(spark, root, size))
-
-
-def subset_counts(subsets: DataFrame) -> DataFrame:
-    per = subsets.groupBy("subset_id", "subset_name").agg(F.count(F.lit(1)).alias("n"))
-    return per.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_files"),
-        F.count(F.lit(1)).cast("int").alias("subsets"),
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("subset_id", "subset_name"))), lambda s: s["subset_name"]
-        ).alias("names"),
-    )
+    """File total, subset count and ordered subset names of a split, which follow from the number of valid files."""
+    total = text_flags(_files(spark, root)).agg(F.count_if("has_text").alias("total_files"))
+    subsets = F.ceil(F.col("total_files") / size).cast("int")
+    names = F.transform(F.sequence(F.lit(1), F.greatest(subsets, F.lit(1))), lambda k: F.concat(F.lit("subset_"), k.cast("string")))
+    return total.select("total_files", subsets.alias("subsets"), F.slice(names, F.lit(1), subsets).alias("names"))
 
 
 def subset_token_estimate(spark: SparkSession, root: str, size: int = assemble.SUBSET_SIZE) -> DataFrame:

@@ -132,12 +132,12 @@ def assign_unique_names(
     return kept.unionByName(renamed)
 
 
-def split_into_subsets(files: DataFrame, size: int = SUBSET_SIZE, name_col: str = "dest_name") -> DataFrame:
-    """``dest_name, subset_id, subset_name``: file i in name order goes to subset ``i div size + 1``."""
+def split_into_subsets(files: DataFrame, size: int = SUBSET_SIZE, name_col: str = "dest_name", first: int = 1) -> DataFrame:
+    """``dest_name, subset_id, subset_name``: file i in name order goes to subset ``i div size + first``."""
     if size <= 0:
         raise ValueError("subset size must be positive")
     indexed = global_index(files.select(name_col), [name_col])
-    subset_id = (F.floor(F.col("row_index") / F.lit(size)) + 1).cast("int")
+    subset_id = (F.floor(F.col("row_index") / F.lit(size)) + first).cast("int")
     return indexed.select(
         F.col(name_col).alias("dest_name"),
         subset_id.alias("subset_id"),
