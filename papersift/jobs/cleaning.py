@@ -11,7 +11,7 @@ from papersift.functions import markdown as md
 from papersift.functions import mmd
 from papersift.operators.assemble import assign_unique_names
 from papersift.functions.paths import file_stem, last_segment, clean_path
-from papersift.session import cut_lineage, scratch_path
+from papersift.session import cut_lineage, scratch_path, written
 from papersift.sources.files import export_files, read_back
 from papersift.sources.tables import MARKUP_FILES, OCR_REPLIES, read_table
 from papersift.sources.text import read_text_documents as normalised_documents
@@ -110,36 +110,33 @@ def cleaned_mmd(spark: SparkSession, root: str, strip_braces: bool = True) -> Da
 
 
 def save_text_files(docs: DataFrame, folder: str) -> DataFrame:
-    """Write each ``path, text`` row to ``folder/<stem>.txt`` (clashing stems get ``_k``).
+    """Write each ``path, text`` row to ``folder/<stem>.txt`` (clashing stems get ``_k``); return each ``dest_name``.
 
-    Returns ``name, text`` read back from the written files.
+    ``docs`` is read twice, for the names and for the texts.
     """
-    named = docs.select(
-        "path", "text", F.concat(file_stem(last_segment(clean_path(F.col("path")))), F.lit(".txt")).alias("file_name")
-    ).cache()
-    names = assign_unique_names(named.select("path", "file_name"))
-    rows = named.join(names, "path").select(
+    named = docs.select("path", F.concat(file_stem(last_segment(clean_path(F.col("path")))), F.lit(".txt")).alias("file_name"))
+    rows = docs.join(assign_unique_names(named), "path").select(
         "dest_name", F.encode(F.col("text"), "UTF-8").alias("content"), F.lit(None).cast("timestamp").alias("modification_time")
     )
-    written = cut_lineage(export_files(rows, folder).select("dest_name"))
-    back = read_back(written, folder)
-    return back.select(F.col("dest_name").alias("name"), F.decode(F.col("content"), "UTF-8").alias("text"))
+    return cut_lineage(export_files(rows, folder).select("dest_name"))
 
 
 def clean_markdown_files(spark: SparkSession, root: str) -> DataFrame:
     """Clean each ``.md`` file to continuous text and save one text file per input."""
-    docs = cleaned_markdown(spark, root)
-    save_text_files(docs, scratch_path(spark, "clean-md")).count()
+    docs = written(cleaned_markdown(spark, root), "clean-md-texts")
+    save_text_files(docs, scratch_path(spark, "clean-md"))
     return docs
 
 
 def clean_mmd_files(spark: SparkSession, root: str, strip_braces: bool = True) -> DataFrame:
     """Clean each ``.mmd`` file (braced groups stripped by default) and save one text file each."""
-    docs = cleaned_mmd(spark, root, strip_braces)
-    save_text_files(docs, scratch_path(spark, "clean-mmd")).count()
+    docs = written(cleaned_mmd(spark, root, strip_braces), "clean-mmd-texts")
+    save_text_files(docs, scratch_path(spark, "clean-mmd"))
     return docs
 
 
 def write_text_documents(spark: SparkSession, root: str) -> DataFrame:
     """Save cleaned ``.mmd`` text as ``<stem>.txt`` files and return them read back."""
-    return save_text_files(cleaned_mmd(spark, root), scratch_path(spark, "text-documents"))
+    folder = scratch_path(spark, "text-documents")
+    back = read_back(save_text_files(written(cleaned_mmd(spark, root), "clean-mmd-texts"), folder), folder)
+    return back.select(F.col("dest_name").alias("name"), F.decode(F.col("content"), "UTF-8").alias("text"))

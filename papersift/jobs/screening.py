@@ -12,7 +12,7 @@ from papersift.operators.language import classify_language
 from papersift.operators.ocr import converted_files
 from papersift.plans.extract import filter_relevant as keep_relevant
 from papersift.plans.screen import MAX_PAGES, MIN_PAGES, SCREENED_COLUMNS, decoded_candidates, score_files, screen_files, screened_listing
-from papersift.session import scratch_path
+from papersift.session import scratch_path, written
 from papersift.sources import csv as csv_io
 from papersift.sources.tables import CRAWL_FILES, OCR_REPLIES, VERDICT_REPLIES, read_table
 
@@ -44,11 +44,16 @@ def _first_screened(spark: SparkSession, root: str, n: int) -> DataFrame:
     return _screened_at(spark, root, [r["pdf_path"] for r in first])
 
 
-def screen_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """The screened table: in-range candidates with text, verdict and error; rejects included."""
+def screened_rows(spark: SparkSession, root: str) -> DataFrame:
+    """In-range candidates with text, verdict and error; rejects included."""
     return screened_files(spark, root).select(*SCREENED_COLUMNS)
 
 
+def screen_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Write the screened table, rejects included, to a fresh folder and return it read back."""
+    return written(screened_rows(spark, root), "screened")
+
+
 def quality_score(spark: SparkSession, root: str) -> DataFrame:
     """Points of each screened file for text, length, language and a first name, and their sum."""
     return score_files(read_table(spark, root, CRAWL_FILES), verdicts(spark, root))
@@ -75,7 +80,7 @@ def distinct_paths(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
     """Each screened column with its SQL type and non-NULL count, in one aggregation."""
-    s = screen_corpus(spark, root)
+    s = screened_rows(spark, root)
     counts = s.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(f"_nn{i}") for i, c in enumerate(s.columns)])
     entries = ", ".join(
         f"{i + 1}, '{name}', '{dtype}', _nn{i}" for i, (name, dtype) in enumerate(s.dtypes)
@@ -101,7 +106,7 @@ def preview_text(spark: SparkSession, root: str, position: int = 1, n: int = 600
 
 def filter_relevant(spark: SparkSession, root: str) -> DataFrame:
     """Screened rows with a true verdict."""
-    return keep_relevant(screen_corpus(spark, root)).select(*CSV_COLUMNS)
+    return keep_relevant(screened_rows(spark, root)).select(*CSV_COLUMNS)
 
 
 def lookup_document(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -138,7 +143,7 @@ def build_language_prompt(
     spark: SparkSession, root: str, language: str = DEFAULT_LANGUAGE, n: int = PROMPT_CHARS
 ) -> DataFrame:
     """The screening prompt of each screened row and the characters of text it carries."""
-    s = screen_corpus(spark, root)
+    s = screened_rows(spark, root)
     return s.select(
         "pdf_path", language_prompt(F.col("ocr_text"), language, n).alias("prompt"),
         prompt_chars(F.col("ocr_text"), n).alias("prompt_chars"),
@@ -155,14 +160,14 @@ def dedup_names_before_ocr(spark: SparkSession, root: str) -> DataFrame:
 def write_corpus_csv(spark: SparkSession, root: str, single_file: bool = False) -> DataFrame:
     """Write the screened table as CSV to a fresh folder and return it read back."""
     folder = scratch_path(spark, "screened-csv")
-    csv_io.write_corpus_csv(screen_corpus(spark, root), folder, CSV_COLUMNS, single_file=single_file)
+    csv_io.write_corpus_csv(screened_rows(spark, root), folder, CSV_COLUMNS, single_file=single_file)
     return csv_io.read_corpus_csv(spark, folder)
 
 
 def read_corpus_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read back a screened CSV whose booleans were written ``True``/``False``."""
     folder = scratch_path(spark, "screened-csv")
-    s = screen_corpus(spark, root).withColumn(
+    s = screened_rows(spark, root).withColumn(
         "is_relevant", F.when(F.col("is_relevant"), "True").when(~F.col("is_relevant"), "False")
     )
     csv_io.write_corpus_csv(s, folder, CSV_COLUMNS)

@@ -183,7 +183,8 @@ class Document:
         if not isinstance(self.resolve(self.trailer.get("Root")), dict):
             self._rebuild_xref()
         if not isinstance(self.resolve(self.trailer.get("Root")), dict):
-            raise PdfError("no document catalog")
+            compressed = re.search(rb"/Type\s*/ObjStm", self.data)
+            raise PdfError("unsupported: objects are compressed" if compressed else "no document catalog")
 
     def _read_xref(self) -> None:
         if b"%%EOF" not in self.data:

@@ -1,12 +1,15 @@
 """The file library: later crawls, stopped runs, and files as written."""
 
+import hashlib
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from papersift.jobs import corpus
-from papersift.plans import library
+from papersift.operators import remote
+from papersift.operators.language import classify_language
+from papersift.plans import library, run
 from papersift.session import scratch_path
 from papersift.sources.files import _filesystem, export_files
 from papersift.sources.tables import crawl_listing, read_table
@@ -73,3 +76,44 @@ def test_a_failed_write_leaves_no_part_of_a_file(spark, tmp_dir):
     with pytest.raises(Exception):
         export_files(rows.coalesce(1), tmp_dir).collect()
     assert os.listdir(tmp_dir) in (["a.pdf"], [])
+
+
+def test_a_corpus_built_again_calls_no_service_twice(spark, data_root):
+    files, folder = read_table(spark, os.path.join(data_root, "sf0.01"), "crawl_files"), scratch_path(spark, "test")
+    calls = spark.sparkContext.accumulator(0)
+
+    def model():
+        def answer(prompt):
+            calls.add(1)
+            return '{"reasoning": "made up for the test", "answer": ' + ("true" if len(prompt) % 3 else "false") + "}"
+
+        return answer
+
+    def client():
+        class Service:  # a stand-in that converts any file at once
+            def submit(self, content, options):
+                calls.add(1)
+                return 200, '{"pdf_id": "%s"}' % hashlib.sha256(content).hexdigest()
+
+            def status(self, job):
+                return 200, '{"status": "completed"}'
+
+            def download(self, job):
+                return 200, f"# Made-up text\n\n**bold** of job {job}"
+
+        return Service()
+
+    def judge(docs):
+        return classify_language(remote.request_verdicts(docs, model, f"{folder}/verdicts", "stand-in"))
+
+    def convert(sent):
+        return remote.ocr_results(sent, remote.request_ocr(sent, client, f"{folder}/ocr", sleep=lambda s: None))
+
+    built = {r.file_id: r for r in run.build_corpus(files, folder, judge, convert).collect()}
+    made, written = calls.value, on_disk(folder)
+    assert set(built) == {r.file_id for r in files.select("file_id").collect()} and made
+    outcomes = {r.outcome for r in built.values()}
+    assert {"not_pdf", "no_text", "not_screened", "not_relevant", "done"} == outcomes
+    assert all(r.training_text.startswith("Made-up text of job ") for r in built.values() if r.outcome == "done")
+    again = {r.file_id: r for r in run.build_corpus(files, folder, judge, convert).collect()}
+    assert again == built and calls.value == made and on_disk(folder) == written

@@ -8,7 +8,7 @@ from papersift.jobs import corpus, extraction, screening
 
 
 @pytest.mark.parametrize(
-    "job", [screening.screen_corpus, screening.stage_counts, screening.site_yield, extraction.extract_corpus]
+    "job", [screening.screened_rows, screening.stage_counts, screening.site_yield, extraction.final_rows]
 )
 def test_one_decode_pass(spark, data_root, job):
     df = job(spark, os.path.join(data_root, "sf0.01"))
