@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from papersift.llm.storage import materialise, text_rows
 from papersift.llm.vocabularies import ByteVocabulary
 
+TEXTS_AT_ONCE = 500
 FIELDS = "piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
@@ -106,7 +107,7 @@ def pack_documents(
         from pyspark import TaskContext
 
         encode, first_id, held = vocabulary.encoder(), TaskContext.get().partitionId() << 32, []
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
             held.append(_cut(batch.column(0), [[*encode(t.as_py() or b""), end_id] for t in batch.column(1)], size))
             if sum(map(len, held)) >= group_pieces:
                 packed = _packed(pa.concat_tables(held), size, enough, first_id)

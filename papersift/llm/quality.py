@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from papersift.llm.storage import materialise, text_rows
+from papersift.llm.storage import carried_columns, materialise, text_rows
 from papersift.llm.vocabularies import read_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -25,7 +26,7 @@ RATES = ["chars_per_token", "fallback_share", "token_evenness"]
 
 
 class WordPieces(dict):
-    """Token ids per word, encoded when the word is first met; long words are not kept."""
+    """Token ids per word as packed bytes, encoded when the word is first met; long words are not kept."""
 
     def __init__(self, model: bytes):
         import sentencepiece
@@ -34,8 +35,8 @@ class WordPieces(dict):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.fallback = np.array([self.processor.IsByte(i) for i in range(self.processor.GetPieceSize())])
 
-    def __missing__(self, word: str) -> list[int]:
-        return self.processor.EncodeAsIds(word)
+    def __missing__(self, word: str) -> bytes:
+        return array("i", self.processor.EncodeAsIds(word)).tobytes()
 
     def ids(self, words: list[str]) -> np.ndarray:
         """The token ids of ``words``, one word after another."""
@@ -43,8 +44,8 @@ class WordPieces(dict):
             if len(self) + len(new) > CACHED_WORDS:
                 self.clear()
                 new = [w for w in set(words) if len(w) <= 64]
-            self.update(zip(new, self.processor.Encode(new, num_threads=1)))
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.int32)
+            self.update((w, array("i", ids).tobytes()) for w, ids in zip(new, self.processor.Encode(new, num_threads=1)))
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -114,7 +115,9 @@ def _measured(model: bytes):
             rows = [measure((t.as_py() or b"").decode("utf-8", "replace"), pieces) for t in batch.column(1)]
             columns = list(zip(*rows)) if rows else [()] * len(COUNTS + RATES)
             arrays = [pa.array(c, pa.int64() if i < len(COUNTS) else pa.float64()) for i, c in enumerate(columns)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *arrays], ["doc_id", "lang", *COUNTS, *RATES])
+            carried = ["row", "text"] if "row" in batch.schema.names else []
+            arrays = [batch.column(0), batch.column(2), *arrays, *map(batch.column, carried)]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "lang", *COUNTS, *RATES, *carried])
 
     return run
 
@@ -129,6 +132,7 @@ def quality(
     fertility_deviations: float = 8.0,
     fallback_margin: float = 0.05,
     evenness_floor: float = 0.6,
+    carry: bool = False,
 ) -> DataFrame:
     """Counts, token rates and verdict for every document.
 
@@ -144,11 +148,17 @@ def quality(
       ``evenness_floor`` times the median.
 
     Documents without a language form one group of their own; a null or empty text has no words and
-    is rejected; repeated rows are judged each for itself.
+    is rejected; repeated rows are judged each for itself. With ``carry`` each text comes along as
+    bytes, and the other columns of ``docs`` in a struct ``row``.
     """
-    rows = text_rows(docs, id_col, text_col, F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = ", ".join([f"doc_id {kind}, lang string", *(f"{c} long" for c in COUNTS), *(f"{c} double" for c in RATES)])
+    others = carried_columns(docs, text_col) if carry else []
+    rows = text_rows(docs, id_col, text_col, F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"), *others)
+    schema = T.StructType(
+        [rows.schema["doc_id"], rows.schema["lang"]]
+        + [T.StructField(c, T.LongType()) for c in COUNTS]
+        + [T.StructField(c, T.DoubleType()) for c in RATES]
+        + ([rows.schema["row"], rows.schema["text"]] if carry else [])
+    )
     measured = materialise(rows.mapInArrow(_measured(read_bytes(model_path)), schema), "quality").withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     )
@@ -166,4 +176,5 @@ def quality(
     )
     bands = materialise(usual.join(spread, "lang"), "bands")
     kept = ~F.col("base_failed") & F.coalesce(within, F.lit(False))
-    return measured.join(bands, "lang", "left").select("doc_id", *COUNTS[:5], "base_failed", kept.alias("kept"), "n_tokens", *RATES, "lang")
+    columns = ["doc_id", *COUNTS[:5], "base_failed", kept.alias("kept"), "n_tokens", *RATES, "lang"]
+    return measured.join(F.broadcast(bands), "lang", "left").select(*columns, *(["row", "text"] if carry else []))

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from papersift.llm.storage import materialise, text_rows
+from papersift.llm.storage import Scratch, carried_columns, materialise, text_rows
 from papersift.llm.suffix_order import suffix_order
 
 GRAM = 32
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 1_000_000
+TEXTS_AT_ONCE = 1000
 CROWD = 500
 ODD = 0x9E3779B97F4A7C15
 U = np.uint64
@@ -250,19 +251,21 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     ``doc`` may repeat only for equal texts. Ranges can overlap.
     """
-    runs = materialise(
-        docs.mapInArrow(_anchors(length), "anchor long, context long, doc long, at int, first int, last int"), "anchors", True
-    )
+    tables = Scratch()
+    runs = tables.write(docs.mapInArrow(_anchors(length), "anchor long, context long, doc long, at int, first int, last int"), "anchors")
     one = F.first(F.struct("doc", "at", "first", "last"))
-    contexts = materialise(runs.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("times"), one.alias("run")), "contexts", True)
+    contexts = tables.write(runs.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("times"), one.alias("run")), "contexts")
     copied = contexts.where("times > 1").select("anchor", "context")
     whole = materialise(runs.join(copied, ["anchor", "context"]).select("doc", F.col("first").alias("start"), (F.col("last") + length).alias("end")), "copied", True)
+    tables.delete("anchors")
     # Equal anchors in different surroundings: some of their windows may still be equal.
     shared = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     doubtful = contexts.join(shared, "anchor").select("run.doc", F.struct("anchor", "run.at", "run.first", "run.last").alias("run"))
     asked = doubtful.groupBy("doc").agg(F.collect_list("run").alias("runs"))
     texts = docs.join(asked, "doc").select("doc", "text", "runs")
-    around = uncrowded(materialise(texts.mapInArrow(_neighbours(length), CELLS), "surroundings", True))
+    surroundings = materialise(texts.mapInArrow(_neighbours(length), CELLS), "surroundings", True)
+    tables.delete("contexts")
+    around = uncrowded(surroundings)
     bodies = around.groupBy("cell", "split", "body").agg(F.count(F.lit(1)).alias("times"))
     sorted_cells = bodies.select("cell", "split", "body", "times").repartition("cell").sortWithinPartitions("cell")
     judged = materialise(sorted_cells.mapInArrow(_judge, "cell long, split int, body binary, low int, high int"), "judged", True)
@@ -285,12 +288,14 @@ def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
         kept, removed = [], []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
             text, runs = text or b"", merged(spans)
             edges = [0, *(x for run in runs for x in run), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            rest = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            # Rows that are carried along become documents again, without the rest of split characters.
+            kept.append(rest.decode("utf-8", "ignore").encode() if "row" in batch.schema.names and runs else rest)
             removed.append([{"start": a, "end": b} for a, b in runs])
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         keep = [c for c in batch.schema.names if c not in ("text", "spans")]
@@ -305,14 +310,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     document or another; all copies go, and strings are judged on the input. ``kept`` holds the
     remaining bytes (a cut can fall within a character) and ``removed`` the ranges taken out. A null
     text is empty; repeated rows are copies of each other, so texts of ``length`` bytes and more
-    lose everything. With ``carry`` the other columns of ``docs`` come along in a struct ``row``.
+    lose everything. With ``carry`` the other columns of ``docs`` come along in a struct ``row``, and
+    ``kept`` lacks the rest of characters that a cut has split.
 
     Windows are found equal in two steps. Those whose whole surroundings are copied are settled by
     counting hashes. For the rest, whose anchor recurs in other surroundings, the bytes around it
     are fetched and sorted as suffixes, in cells of bounded size that hold only windows with much in
     common.
     """
-    others = [F.struct(*(c for c in docs.columns if c != text_col)).alias("row")] if carry else []
+    others = carried_columns(docs, text_col) if carry else []
     rows = text_rows(docs, id_col, text_col, F.xxhash64(F.col(id_col), F.col(text_col)).alias("doc"), *others)
     spans = repeated_spans(rows.select("doc", "text"), length)
     by_doc = materialise(spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans", True)

@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from papersift.llm.storage import materialise, text_rows
+from papersift.llm.storage import carried_columns, materialise, text_rows
 from papersift.session import ship_package
 
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -165,20 +166,23 @@ def train(
     return SentenceModel(bias, dict(zip(names, weights.tolist())))
 
 
-def score_documents(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """``doc_id, score, sentences``: each whole text's probability and its offending sentences.
 
     ``sentences`` gives start and end (characters of the lower-cased text) and score of every sentence at or above 0.3. A null
-    or empty text scores 0; repeated rows are scored each for itself.
+    or empty text scores 0; repeated rows are scored each for itself. With ``carry`` each text comes
+    along as bytes, and the other columns of ``docs`` in a struct ``row``.
     """
+    carried = ["row", "text"] if carry else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
         for batch in batches:
             scores, found = zip(*(model.score((t.as_py() or b"").decode("utf-8", "replace")) for t in batch.column(1))) if len(batch) else ((), ())
-            arrays = [batch.column(0), pa.array(scores, pa.float64()), pa.array(found, kind)]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "score", "sentences"])
+            arrays = [batch.column(0), pa.array(scores, pa.float64()), pa.array(found, kind), *map(batch.column, carried)]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "score", "sentences", *carried])
 
-    rows = text_rows(docs, id_col, text_col)
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, score double, sentences array<struct<start:int,end:int,score:double>>")
+    rows = text_rows(docs, id_col, text_col, *(carried_columns(docs, text_col) if carry else []))
+    spans = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("score", T.DoubleType())]))
+    schema = [rows.schema["doc_id"], T.StructField("score", T.DoubleType()), T.StructField("sentences", spans), *(rows.schema[c] for c in carried)]
+    return rows.mapInArrow(run, T.StructType(schema))

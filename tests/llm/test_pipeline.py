@@ -18,3 +18,18 @@ def test_stages_keep_columns_and_good_documents(spark, sf001):
     packed = corpus_pipeline.pack(spark, docs, sf001)
     assert packed.select("doc_id").distinct().count() == docs.count()
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").isEmpty()
+
+
+def test_stages_with_odd_rows_long_texts_and_empty_tables(spark, sf001, odd_docs, no_docs):
+    for docs in (odd_docs, no_docs):
+        docs = corpus_pipeline.materialise(docs.withColumn("text.raw", docs["text"]), "odd")
+        for name, stage in corpus_pipeline.STAGES:
+            found = stage(spark, docs, sf001)
+            if name != "best_fit_packing":
+                assert found.columns == docs.columns
+            assert (found.count() == 0) == docs.isEmpty()
+    odd = corpus_pipeline.materialise(odd_docs, "odd")
+    # Equal rows and texts without words are copies; the smallest id stays.
+    assert sorted(r.doc_id or 0 for r in corpus_pipeline.drop_near_duplicates(spark, odd, sf001).collect()) == [0, 1, 2, 5, 6, 7, 7]
+    assert corpus_pipeline.keep_good_text(spark, odd, sf001).where("doc_id IN (2, 3, 4)").isEmpty()
+    assert corpus_pipeline.drop_toxic(spark, odd, sf001).count() == odd.count()
