@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,51 +10,49 @@ from papersift.llm.storage import materialise
 from papersift.llm.vocabularies import tokenizer_file
 from papersift.sources.tables import read_table
 
-ROW = "_row_key"
 
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Rows with a key of id and text: it tells apart rows that share an id, and serves null ids too."""
-    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
-
-
-def _chosen(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return keyed.join(verdicts.select(F.col("doc_id").alias(ROW)), ROW, "left_semi")
+def _documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, from rows that carry them."""
+    return rows.select("row.*", F.col("text").cast("string").alias("text")).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    keyed = _keyed(docs)
-    verdicts = quality.quality(keyed, tokenizer_file("piece_bpe_32k.model"), id_col=ROW)
-    return _chosen(keyed, verdicts.where("kept")).select(docs.columns)
+    """Documents that pass the quality rules; those with a null or empty text do not."""
+    return _documents(quality.quality(docs, tokenizer_file("piece_bpe_32k.model"), carry=True).where("kept"), docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below the threshold."""
-    keyed = _keyed(docs)
+    """Documents whose toxicity score is below the threshold; null and empty texts are, and stay."""
     model = jobs.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
-    scores = toxicity.score_documents(keyed, model, id_col=ROW)
-    return _chosen(keyed, scores.where(F.col("score") < jobs.TOXIC_FROM)).select(docs.columns)
+    return _documents(toxicity.score_documents(docs, model, carry=True).where(F.col("score") < jobs.TOXIC_FROM), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    keyed = _keyed(docs)
-    groups = simhash.near_duplicates(keyed, id_col=ROW, shingle=4, radius=4)
-    return _chosen(keyed, groups.where("doc_id = component_id")).dropDuplicates([ROW]).select(docs.columns)
+    """One document of each near-duplicate group: the one with the smallest id, and of repeated rows the first.
+
+    ``docs`` is a written table: a row's file and place in it tell it from rows that are equal to it,
+    so groups are settled on ids alone. Texts without words are near-duplicates of each other.
+    """
+    place = F.struct("doc_id", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("at"))
+    groups = simhash.near_duplicates(docs.select(place.alias("place"), "text"), id_col="place", shingle=4, radius=4)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id.file").alias("file"), F.col("doc_id.at").alias("at"))
+    placed = docs.select(F.struct("*").alias("row"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("at"))
+    return placed.join(first, ["file", "at"], "left_semi").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without long repeated strings; a character that a cut has split goes as well."""
-    decode = F.pandas_udf(lambda kept: pd.Series([bytes(b).decode("utf-8", "ignore") for b in kept], dtype=object), "string")
-    cut = suffix_dedup.remove_repeats(docs, carry=True).select("row.*", decode("kept").alias("text"))
+    """Documents without long repeated strings; a character that a cut has split goes as well.
+
+    All rows stay, with a null text as an empty one.
+    """
+    cut = suffix_dedup.remove_repeats(docs, carry=True).select("row.*", F.col("kept").cast("string").alias("text"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    return cut.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every remaining document in a training sequence."""
+    """The place of every piece of every remaining document in a training sequence; an empty text has one piece."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
