@@ -8,7 +8,8 @@ task that scanned them: the pass keeps the task's partitioning and drops ``conte
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,21 +28,51 @@ DECODED_FIELDS = [
 COUNT, HAS_TEXT, TEXT = "count", "has_text", "text"
 
 
-def _decoder(mode: str, content_col: str, keep: Sequence[str], page_range):
+#: Opens a PDF and returns its pages, each of which gives its text by ``extract_text()``.
+PageReader = Callable[[bytes], Sequence[Any]]
+
+
+def _page_reader(reader: PageReader):
+    """``reader`` called as the built-in one is: pages, their texts and an error."""
+
+    def read(data: bytes, stop_at_text: bool = False, want_text: bool = True, page_range=None):
+        try:
+            pages = reader(data)
+            count = len(pages)
+        except Exception as exc:  # an unreadable file is a row with an error, not a failed job
+            return 0, None, f"{type(exc).__name__}: {exc}"
+        if not want_text or (page_range is not None and not page_range[0] <= count <= page_range[1]):
+            return count, None, None
+        texts, error = [], None
+        for page in pages:
+            try:
+                texts.append(page.extract_text() or "")
+            except Exception as exc:
+                texts.append(None)
+                error = error or f"{type(exc).__name__}: {exc}"
+            if stop_at_text and (texts[-1] is None or texts[-1].strip()):
+                break
+        return count, texts, error
+
+    return read
+
+
+def _decoder(mode: str, content_col: str, keep: Sequence[str], page_range, reader: PageReader | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from papersift.operators.pdf_reader import read_pdf
 
+        read = _page_reader(reader) if reader else read_pdf
         for batch in batches:
             counts, texts, errors = [], [], []
             for data in batch.column(content_col).to_pylist():
                 if data is None:
                     n, pages, err = 0, None, "no content"
                 elif mode == COUNT:
-                    n, pages, err = read_pdf(data, want_text=False)
+                    n, pages, err = read(data, want_text=False)
                 elif page_range is not None:
-                    n, pages, err = read_pdf(data, page_range=page_range)
+                    n, pages, err = read(data, page_range=page_range)
                 else:
-                    n, pages, err = read_pdf(data, stop_at_text=(mode == HAS_TEXT))
+                    n, pages, err = read(data, stop_at_text=(mode == HAS_TEXT))
                 counts.append(n)
                 texts.append(pages)
                 errors.append(err)
@@ -61,17 +92,20 @@ def decode_pdfs(
     mode: str = TEXT,
     content_col: str = "content",
     page_range: tuple[int, int] | None = None,
+    reader: PageReader | None = None,
 ) -> DataFrame:
     """Decode ``content`` of every row; other columns pass through unchanged.
 
     ``mode`` is ``count`` (page tree only, no content streams), ``has_text`` (stop after the first
     page with text) or ``text`` (every page). With ``page_range`` the text of files whose page
     count lies outside the inclusive range is not read, which spares the costly part for rejects.
+    ``reader`` puts another PDF library in the place of the built-in reader, for instance
+    ``lambda data: pypdf.PdfReader(io.BytesIO(data)).pages``.
     """
     ship_package(files.sparkSession)
     keep = [f.name for f in files.schema.fields if f.name != content_col]
     schema = T.StructType([f for f in files.schema.fields if f.name != content_col] + DECODED_FIELDS)
-    return files.mapInArrow(_decoder(mode, content_col, keep, page_range), schema)
+    return files.mapInArrow(_decoder(mode, content_col, keep, page_range, reader), schema)
 
 
 def pages_to_text(page_texts: Column, error: Column) -> Column:
@@ -88,20 +122,20 @@ def has_text_flag(page_texts: Column) -> Column:
     return F.coalesce(first.isNotNull(), F.lit(False))
 
 
-def pdf_page_count(files: DataFrame) -> DataFrame:
+def pdf_page_count(files: DataFrame, reader: PageReader | None = None) -> DataFrame:
     """``file_id, page_count, error``: pages of each file, 0 with a message when unreadable."""
-    return decode_pdfs(files.select("file_id", "content"), COUNT).select("file_id", "page_count", "error")
+    return decode_pdfs(files.select("file_id", "content"), COUNT, reader=reader).select("file_id", "page_count", "error")
 
 
-def pdf_extract_text(files: DataFrame) -> DataFrame:
+def pdf_extract_text(files: DataFrame, reader: PageReader | None = None) -> DataFrame:
     """``file_id, text, error``: joined page texts, NULL with a message if the file or a page fails."""
-    decoded = decode_pdfs(files.select("file_id", "content"), TEXT)
+    decoded = decode_pdfs(files.select("file_id", "content"), TEXT, reader=reader)
     return decoded.select(
         "file_id", pages_to_text(F.col("page_texts"), F.col("error")).alias("text"), "error"
     )
 
 
-def pdf_has_text(files: DataFrame) -> DataFrame:
+def pdf_has_text(files: DataFrame, reader: PageReader | None = None) -> DataFrame:
     """``file_id, has_text``: a readable PDF with a non-blank page before any failing one."""
-    decoded = decode_pdfs(files.select("file_id", "content"), HAS_TEXT)
+    decoded = decode_pdfs(files.select("file_id", "content"), HAS_TEXT, reader=reader)
     return decoded.select("file_id", has_text_flag(F.col("page_texts")).alias("has_text"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from papersift.functions.paths import clean_path, is_listable_name, is_pdf_name, is_pdf_name_any_case, last_segment
 from papersift.operators.assemble import with_local_path
-from papersift.operators.pdf import COUNT, HAS_TEXT, TEXT, decode_pdfs, has_text_flag, pages_to_text
+from papersift.operators.pdf import COUNT, HAS_TEXT, TEXT, PageReader, decode_pdfs, has_text_flag, pages_to_text
 from papersift.session import cut_lineage
 from papersift.sources.files import list_tree, read_back
 
@@ -26,10 +26,10 @@ def screening_candidates(files: DataFrame) -> DataFrame:
     ).drop("clean", "file_name", "folder")
 
 
-def decoded_candidates(files: DataFrame, lo: int = MIN_PAGES, hi: int = MAX_PAGES) -> DataFrame:
+def decoded_candidates(files: DataFrame, lo: int = MIN_PAGES, hi: int = MAX_PAGES, reader: PageReader | None = None) -> DataFrame:
     """Every candidate with ``page_count``, ``ocr_text`` and ``error``; text is read only in range."""
     cands = screening_candidates(files).select("file_id", "path", "content")
-    decoded = decode_pdfs(cands, TEXT, page_range=(lo, hi))
+    decoded = decode_pdfs(cands, TEXT, page_range=(lo, hi), reader=reader)
     return decoded.select(
         "file_id",
         F.col("path").alias("pdf_path"),
@@ -48,13 +48,15 @@ def screened_listing(files: DataFrame, verdicts: DataFrame, lo: int = MIN_PAGES,
     )
 
 
-def screen_files(files: DataFrame, verdicts: DataFrame, lo: int = MIN_PAGES, hi: int = MAX_PAGES) -> DataFrame:
+def screen_files(
+    files: DataFrame, verdicts: DataFrame, lo: int = MIN_PAGES, hi: int = MAX_PAGES, reader: PageReader | None = None
+) -> DataFrame:
     """Screened rows with their ``file_id``: in-range candidates, verdict attached, rejects kept.
 
     ``verdicts`` has ``file_id, is_relevant`` (one row per judged file). The join is planned by
     AQE: a broadcast when the verdict table is small at run time, a shuffle join otherwise.
     """
-    decoded = decoded_candidates(files, lo, hi).filter(F.col("page_count").between(lo, hi))
+    decoded = decoded_candidates(files, lo, hi, reader).filter(F.col("page_count").between(lo, hi))
     judged = verdicts.select("file_id", "is_relevant")
     return decoded.join(judged, "file_id", "left").select("file_id", *SCREENED_COLUMNS)
 

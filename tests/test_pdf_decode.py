@@ -114,3 +114,33 @@ def test_decode_is_one_pass_per_file(spark):
     )._jdf.queryExecution().executedPlan().toString()
     assert plan.count("PythonMapInArrow") + plan.count("MapInArrow") >= 1
     assert plan.count("MapInArrow") == 1
+
+
+def test_another_pdf_library_can_take_over(spark):
+    def reader(data):  # stands in for a PDF library; the "files" are made up
+        class Page:
+            def __init__(self, text):
+                self.text = text
+
+            def extract_text(self):
+                if self.text == "broken":
+                    raise ValueError("bad page")
+                return self.text
+
+        if not data.startswith(b"pages:"):
+            raise ValueError("not mine")
+        return [Page(t) for t in data[6:].decode().split("|")]
+
+    rows = [(1, b"pages:a|b"), (2, b"pages: |broken"), (3, b"else"), (4, b"pages: | "), (5, None)]
+    files = spark.createDataFrame(rows, "file_id long, content binary")
+    assert {r.file_id: r.page_count for r in pdf.pdf_page_count(files, reader).collect()} == {1: 2, 2: 2, 3: 0, 4: 2, 5: 0}
+    texts = {r.file_id: (r.text, r.error) for r in pdf.pdf_extract_text(files, reader).collect()}
+    assert texts[1] == ("a\nb\n", None) and texts[2] == (None, "ValueError: bad page") and texts[3] == (None, "ValueError: not mine")
+    assert {r.file_id for r in pdf.pdf_has_text(files, reader).collect() if r.has_text} == {1}
+
+
+def test_compressed_objects_are_reported(spark):
+    # Only the outline of a file whose catalog lies in an object stream; made up for the test.
+    data = b"%PDF-1.5\n1 0 obj\n<< /Type /ObjStm /N 1 /First 4 /Length 0 >>\nstream\n\nendstream\nendobj\ntrailer\n<< /Size 2 >>\nstartxref\n0\n%%EOF\n"
+    row = pdf.pdf_page_count(spark.createDataFrame([(1, data)], "file_id long, content binary")).first()
+    assert row.page_count == 0 and "unsupported" in row.error
