@@ -17,7 +17,7 @@ from papersift.functions.paths import (
     last_segment,
 )
 from papersift.operators import assemble
-from papersift.operators import pdf
+from papersift.operators import pdf, recrawl
 from papersift.operators.assemble import with_local_path
 from papersift.plans import library
 from papersift.plans.collate import MANIFEST_COLUMNS, collate_manifest, collation_counts, text_flags
@@ -260,3 +260,8 @@ def subset_token_estimate(spark: SparkSession, root: str, size: int = assemble.S
         F.count_if(F.col("page_count") > 0).alias("readable_files"),
         F.sum("words").cast("bigint").alias("words"),
     )
+
+
+def recrawl_list(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses of articles whose every download failed, with the reason of the latest, for the crawler to fetch again."""
+    return recrawl.recrawl_list(read_table(spark, root, CRAWL_FILES))
