@@ -4,8 +4,10 @@ The PDFs below are made up for the test; the writer emits the plain subset the r
 """
 
 import os
+import tracemalloc
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,3 +146,15 @@ def test_compressed_objects_are_reported(spark):
     data = b"%PDF-1.5\n1 0 obj\n<< /Type /ObjStm /N 1 /First 4 /Length 0 >>\nstream\n\nendstream\nendobj\ntrailer\n<< /Size 2 >>\nstartxref\n0\n%%EOF\n"
     row = pdf.pdf_page_count(spark.createDataFrame([(1, data)], "file_id long, content binary")).first()
     assert row.page_count == 0 and "unsupported" in row.error
+
+
+def test_decoding_holds_one_file_at_a_time():
+    size, n = 1_000_000, 12
+    # Filler bytes, made up for the test; only their number matters.
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([bytes([i]) * size for i in range(n)])], ["file_id", "content"])
+    tracemalloc.start()
+    rows = list(pdf._decoder(pdf.HAS_TEXT, "content", ["file_id"], None, lambda data: [])(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [i for part in rows for i in part.column("file_id").to_pylist()] == list(range(n))
+    assert peak < 4 * size
