@@ -3,8 +3,10 @@
 The PDFs below are made up for the test; the writer emits the plain subset the reader supports.
 """
 
+import gc
 import os
 import tracemalloc
+import weakref
 import zlib
 
 import pyarrow as pa
@@ -12,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from papersift.operators import pdf
+from papersift.operators.pdf_reader import Document, page_text
 from papersift.sources.tables import read_table
 
 
@@ -158,3 +161,15 @@ def test_decoding_holds_one_file_at_a_time():
     tracemalloc.stop()
     assert [i for part in rows for i in part.column("file_id").to_pylist()] == list(range(n))
     assert peak < 4 * size
+
+
+def test_a_file_leaves_memory_as_soon_as_it_is_read():
+    gc.disable()  # what stays now would stay until Python looks for cycles
+    try:
+        doc = Document(make_pdf([["teks"]], compress=True))
+        assert page_text(doc, doc.pages()[0]) == "teks"
+        left = weakref.ref(doc)
+        del doc
+        assert left() is None
+    finally:
+        gc.enable()
