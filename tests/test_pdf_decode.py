@@ -173,3 +173,12 @@ def test_a_file_leaves_memory_as_soon_as_it_is_read():
         assert left() is None
     finally:
         gc.enable()
+
+
+def test_long_texts_are_handed_over_in_parts(monkeypatch):
+    monkeypatch.setattr(pdf, "CHARS_AT_ONCE", 10)
+    texts = [["empat"], ["lima", "enam"], [], ["tujuh delapan"], ["a"]]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array([make_pdf([t]) for t in texts])], ["file_id", "content"])
+    parts = list(pdf._decoder(pdf.TEXT, "content", ["file_id"], None, None)(iter([batch])))
+    assert [p.column("file_id").to_pylist() for p in parts] == [[0, 1], [2, 3], [4]]
+    assert [t for p in parts for t in p.column("page_texts").to_pylist()] == [["\n".join(t)] for t in texts]
