@@ -6,7 +6,7 @@ import codecs
 import json
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse, repeat
 
 import pyarrow as pa
 import regex
@@ -61,15 +61,15 @@ class Transducer:
     def merge(self, symbols: list[str]) -> list[str]:
         """Apply the merges to ``symbols``, lowest rank first."""
         rank, none = self.ranks.get, len(self.ranks)
-        costs = [rank(pair, none) for pair in zip(symbols, symbols[1:])]
-        while costs and (best := min(costs)) < none:
+        costs = [*map(rank, zip(symbols, symbols[1:]), repeat(none)), none]  # the last symbol has no pair
+        while (best := min(costs)) < none:
             i = costs.index(best)
-            symbols[i] += symbols.pop(i + 1)
-            costs.pop(i)
-            if i < len(costs):
-                costs[i] = rank((symbols[i], symbols[i + 1]), none)
+            symbols[i] = token = symbols[i] + symbols.pop(i + 1)
+            del costs[i]
+            if i + 1 < len(symbols):
+                costs[i] = rank((token, symbols[i + 1]), none)
             if i:
-                costs[i - 1] = rank((symbols[i - 1], symbols[i]), none)
+                costs[i - 1] = rank((symbols[i - 1], token), none)
         return symbols
 
     def stream(self, symbols: Iterable[str]) -> Iterator[int]:
@@ -133,7 +133,7 @@ class Transducer:
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text, as the tokeniser library gives them without added special tokens."""
         chunks = CHUNK.findall(text) if any(c in text for c in SEPARATORS) else text.split()
-        new = [c for c in set(chunks) if c not in self.chunks and len(c) <= 64]
+        new = [c for c in filterfalse(self.chunks.__contains__, set(chunks)) if len(c) <= 64]
         if new := [c for c in new if not (self.marks and self.marks.search(c))]:
             self.learn(new)
         return list(chain.from_iterable(map(self.chunks.__getitem__, chunks)))
