@@ -8,22 +8,31 @@ from pyspark.sql import functions as F
 from papersift.session import scratch_path, ship_package
 
 
-def materialise(df: DataFrame, purpose: str, release: bool = False) -> DataFrame:
+def materialise(df: DataFrame, purpose: str, release: bool = False, **options: int) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
 
     Later steps then start from files that every executor can reach: a lost executor costs no
     repeated encoding, and a result that depends on task order is fixed once it is written. With
     ``release`` the JVM is asked to collect garbage, upon which Spark deletes the shuffle files of
     finished steps; otherwise they stay on disk for as long as the driver has memory to spare.
+    ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     if release:
         spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    Right after a write Spark may still hold on to it; after one more action its files do go.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 class Scratch:
     """Large tables of one job, each of which can go as soon as all that is made from it is written."""
 

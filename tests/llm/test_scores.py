@@ -118,6 +118,20 @@ def test_losses_equal_plain_counts(spark):
         assert np.allclose([r.target_loss, r.background_loss], [close(texts[r.doc_id]), whole(texts[r.doc_id])], atol=1e-5)
 
 
+def test_word_pairs_take_little_disk(spark, tmp_path):
+    draw = random.Random(13)
+    texts = [" ".join(f"w{draw.randrange(3000)}" for _ in range(400)) for _ in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        assert cross_entropy_difference(docs, docs.where("doc_id < 300").select("doc_id")).count() == len(texts)
+    finally:
+        spark.sparkContext._jsc.sc().setCheckpointDir(before)
+    written = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert 0 < written < 2 * sum(map(len, texts))
+
+
 def test_top_k_equals_brute_force(spark):
     make = np.random.default_rng(9)
     vectors = make.normal(size=(400, 6)).astype(np.float32)
